@@ -218,3 +218,17 @@ def sentiment_daily(topics: DataFrame) -> DataFrame:
 def classified_rows_recent(topics: DataFrame, n: int = 10) -> DataFrame:
     """Label rows per day for the ``n`` latest days that have any: a health check."""
     return topics.groupBy("day").agg(F.count(F.lit(1)).alias("classified_rows")).orderBy(F.col("day").desc()).limit(n)
+
+
+def label_with_model(prompts: DataFrame, model: TextModel) -> DataFrame:
+    """Each prompt with the model's raw reply and the labels parsed from it."""
+    parsed = parse_json(strip_fences(F.col("reply")))
+    return generate_text(prompts, model).select(
+        "timestamp",
+        "day",
+        "prompt",
+        "reply",
+        json_scalar(parsed, "$.topic").alias("topic"),
+        json_scalar(parsed, "$.intent").alias("intent"),
+        json_scalar(parsed, "$.sentiment").alias("sentiment"),
+    )

@@ -65,3 +65,23 @@ def archive_backfill(
     path = archive_path or scratch_dir(spark, "archive")
     run_archive(spark, LogTables(spark, data_dir).raw_logs(), path, params)
     return ArchiveStore(spark, path).read()
+
+
+def archive_stream(
+    spark: SparkSession,
+    data_dir: str,
+    archive_path: str | None = None,
+    checkpoint: str | None = None,
+    params: ReportParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Runs the streaming archive job over the raw log files until they are consumed and
+    returns the archive's rows.  Rerunning with the same checkpoint adds nothing."""
+    from assistlog.streaming.jobs import read_log_stream, run_to_end, stream_archive
+
+    base = scratch_dir(spark, "archive-stream")
+    archive_path = archive_path or f"{base}/archive"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    tables = LogTables(spark, data_dir)
+    stream = read_log_stream(spark, tables.path("assistant_logs"))
+    run_to_end(stream_archive(spark, stream, archive_path, checkpoint))
+    return ArchiveStore(spark, archive_path).read()

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +30,8 @@ from assistlog.schema import (
     TRACE_REQUEST_SUFFIX,
     TRACE_RESPONSE_SUFFIX,
 )
-from assistlog.sources.files import FileStore
 from assistlog.sources.logs import with_declared_types
+from assistlog.sources.store import TableBusy, TableStore, conform
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 ARCHIVED_SUFFIXES = [ACTIVITY_SUFFIX, TRACE_REQUEST_SUFFIX, TRACE_RESPONSE_SUFFIX, API_ERRORS_SUFFIX]
@@ -144,112 +143,41 @@ def log_source_all(archive: DataFrame) -> DataFrame:
     return archive
 
 
-class ArchiveBusy(RuntimeError):
-    """Another run holds the archive's writer lock."""
-
-
-class ArchiveStore:
-    """An archive on disk: Parquet partitioned by ``log_date``, sorted by log name and time.
-
-    Metadata files next to the data: ``_schema.json`` (the source schema, so an empty archive
-    reads back with all its columns), ``_writer.lock`` (one writer at a time) and
-    ``_pending_bound.json`` (the lookback bound of a run that has not finished).
-    """
+class ArchiveStore(TableStore):
+    """The archive on disk: Parquet partitioned by ``log_date``, clustered by log name and
+    time.  Besides the ``TableStore`` files, ``_pending_bound.json`` records the lookback
+    bound of a run that has not finished."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.files = FileStore(spark, self.path)
-
-    # -- layout ---------------------------------------------------------------------------
-    @property
-    def _schema_file(self) -> str:
-        return self.files.child("_schema.json")
-
-    @property
-    def _lock_file(self) -> str:
-        return self.files.child("_writer.lock")
+        super().__init__(spark, path, partition_by=PARTITION_COLUMN, cluster_by=("log_name", "timestamp"))
 
     @property
     def _bound_file(self) -> str:
         return self.files.child("_pending_bound.json")
 
-    def exists(self) -> bool:
-        return self.files.exists(self._schema_file)
-
     def init(self, like: DataFrame) -> None:
-        """Create an empty archive with the schema of ``like`` plus ``log_date``; no-op if
+        """Create an empty archive with the columns of ``like`` plus ``log_date``; no-op if
         the archive exists."""
-        if self.exists():
-            return
-        self.files.mkdirs(self.path)
         schema = T.StructType(
             [f for f in like.schema.fields if f.name != PARTITION_COLUMN]
             + [T.StructField(PARTITION_COLUMN, T.DateType())]
         )
-        self.files.create_new(self._schema_file, schema.json())
-
-    def schema(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.files.read(self._schema_file)))
-
-    def read(self) -> DataFrame:
-        """The stored rows; days prune on ``log_date`` filters."""
-        schema = self.schema()
-        data = [f for f in schema.fields if f.name != PARTITION_COLUMN]
-        if not self._partitions():
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(T.StructType(data + [T.StructField(PARTITION_COLUMN, T.DateType())]))
-        return df.option("basePath", self.path).parquet(self.path)
-
-    def _partitions(self) -> list[dt.date]:
-        days = []
-        for name in self.files.list_dirs(self.path):
-            if name.startswith(f"{PARTITION_COLUMN}="):
-                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(days)
+        self.create(schema)
 
     def watermark(self, now: dt.datetime) -> int:
         """Latest stored timestamp capped at ``now``; only the newest day is scanned."""
-        days = self._partitions()
+        days = [dt.date.fromisoformat(v) for v in self.partition_values()]
         if not days:
             return 0
-        newest = self.read().where(F.col(PARTITION_COLUMN) == F.lit(days[-1]))
+        newest = self.read().where(F.col(PARTITION_COLUMN) == F.lit(max(days)))
         return archive_watermark(newest, now)
 
-    # -- writing --------------------------------------------------------------------------
-    def append(self, rows: DataFrame) -> None:
-        """Append dated rows: a few files per day, clustered by log name and time."""
-        columns = [f.name for f in self.schema().fields]
-        (
-            rows.select(*columns)
-            .hint("rebalance", PARTITION_COLUMN)
-            .sortWithinPartitions(PARTITION_COLUMN, "log_name", "timestamp")
-            .write.mode("append")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.path)
-        )
-
-    def lock(self) -> str:
-        token = uuid.uuid4().hex
-        if not self.files.create_new(self._lock_file, token):
-            raise ArchiveBusy(f"another run is writing {self.path} (lock {self._lock_file})")
-        return token
-
-    def unlock(self, token: str) -> None:
-        if self.files.exists(self._lock_file) and self.files.read(self._lock_file) == token:
-            self.files.delete(self._lock_file)
-
     def pending_bound(self) -> int | None:
         if not self.files.exists(self._bound_file):
             return None
         return int(json.loads(self.files.read(self._bound_file))["bound_micros"])
 
-    def merge(
-        self,
-        logs: DataFrame,
-        now: dt.datetime,
-        lookback_hours: float = 3,
-    ) -> DataFrame:
+    def merge(self, logs: DataFrame, now: dt.datetime, lookback_hours: float = 3) -> DataFrame:
         """One archive run; returns the inserted rows.
 
         The bound is fixed before anything is written and recorded; a run that fails after
@@ -266,7 +194,7 @@ class ArchiveStore:
                 bound = self.watermark(now) - int(lookback_hours * 3_600_000_000)
                 self.files.write(self._bound_file, json.dumps({"bound_micros": bound}))
             candidates = archive_rows(since(logs, bound))
-            inserted = with_declared_types_frame(new_rows(candidates, self.read(), bound), self.schema())
+            inserted = conform(new_rows(candidates, self.read(), bound), self.schema())
             inserted = inserted.checkpoint(eager=True)
             self.append(inserted)
             self.files.delete(self._bound_file)
@@ -275,11 +203,10 @@ class ArchiveStore:
             self.unlock(token)
 
 
-def with_declared_types_frame(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """``rows`` with the archive's column order; columns the archive lacks are dropped."""
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields if f.name in rows.columns])
 
 
+ArchiveBusy = TableBusy
+
 __all__ = [
     "ArchiveBusy",
     "ArchiveStore",

@@ -27,6 +27,9 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._path(path)).isFile())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
