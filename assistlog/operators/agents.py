@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.functions.numeric import round_ratio
 from assistlog.functions.calendar import utc_day
 from assistlog.functions.json import json_array, json_scalar
@@ -145,3 +146,78 @@ def user_agent_trace(logs: DataFrame) -> DataFrame:
         )
         .select("day", "user_id", "agent_id", "turns", round_ratio("_sum_ms", F.col("_n") * 1000).alias("avg_latency_sec"))
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+_SPANS = """spans AS (
+  SELECT trace, timestamp,
+         {event} AS event_name,
+         {agent} AS agent_id
+  FROM archived WHERE ({where}) AND trace IS NOT NULL
+),
+turns AS (
+  SELECT trace, max(agent_id) AS agent_id,
+         max(timestamp) FILTER (WHERE event_name = 'gen_ai.user.message') AS req_ts,
+         max(timestamp) FILTER (WHERE event_name = 'gen_ai.choice') AS resp_ts
+  FROM spans GROUP BY trace
+)"""
+
+
+def _spans(where: str) -> str:
+    return _SPANS.format(
+        event=_sql.scalar("lj", '$."event.name"'), agent=_sql.scalar("rj", "$.agent_id"), where=where
+    )
+
+
+_FAMILY_SPANS = _spans("suffix(log_name, 'gen_ai.user.message') OR suffix(log_name, 'gen_ai.choice')")
+
+AGENT_USAGE_DAILY_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+specs AS (
+  SELECT day, engine_id, user_id, unnest(json_extract(j, '$.request.agentsSpec.agentSpecs[*]')) AS spec
+  FROM activity WHERE json_type(j, '$.request.agentsSpec.agentSpecs') = 'ARRAY'
+)
+SELECT day, engine_id, {_sql.scalar('spec', '$.agentId')} AS agent_id, count(*) AS calls, count(DISTINCT user_id) AS users
+FROM specs GROUP BY ALL"""
+
+AGENT_PAGE_VIEWS_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+v AS (
+  SELECT day, {_sql.segment(_sql.scalar('j', '$.request.userEvent.engine'), 'engines')} AS engine_id,
+         {_sql.scalar('j', '$.request.userEvent.agentspaceInfo.agentInfo.agentId')} AS agent_id,
+         {_sql.scalar('j', '$.request.userEvent.agentspaceInfo.agentspacePageType')} AS page_type, user_id
+  FROM activity WHERE method = 'WriteUserEvent'
+)
+SELECT day, engine_id, agent_id, page_type, count(*) AS views, count(DISTINCT user_id) AS users
+FROM v WHERE agent_id IS NOT NULL GROUP BY ALL"""
+
+TRACE_TURNS_SQL = f"""WITH {_sql.ARCHIVED},
+{_FAMILY_SPANS}
+SELECT trace, agent_id, req_ts, resp_ts FROM turns"""
+
+RESPONSE_LATENCY_DAILY_EXACT_SQL = f"""WITH {_sql.ARCHIVED},
+{_FAMILY_SPANS},
+c AS (
+  SELECT {_sql.day('resp_ts')} AS day, agent_id, {_sql.latency_ms('req_ts', 'resp_ts')} AS ms
+  FROM turns WHERE req_ts IS NOT NULL AND resp_ts IS NOT NULL AND resp_ts >= req_ts
+),
+r AS (
+  SELECT day, agent_id, ms, row_number() OVER (PARTITION BY day, agent_id ORDER BY ms) AS rn,
+         count(*) OVER (PARTITION BY day, agent_id) AS n
+  FROM c
+)
+SELECT day, agent_id, max(n) AS responses,
+       {_sql.round_ratio('min(ms) FILTER (WHERE rn * 2 >= n)', '1000')} AS p50_sec,
+       {_sql.round_ratio('min(ms) FILTER (WHERE rn * 100 >= n * 95)', '1000')} AS p95_sec
+FROM r GROUP BY day, agent_id"""
+
+USER_AGENT_TRACE_SQL = f"""WITH {_sql.ARCHIVED},
+{_sql.activity('archived')},
+{_spans("contains(log_name, '%2Fgen_ai')")},
+u AS (SELECT trace, max(user_id) AS user_id FROM activity WHERE trace IS NOT NULL GROUP BY trace),
+x AS (
+  SELECT {_sql.day('coalesce(req_ts, resp_ts)')} AS day, user_id, agent_id,
+         CASE WHEN req_ts IS NOT NULL AND resp_ts IS NOT NULL THEN {_sql.latency_ms('req_ts', 'resp_ts')} END AS ms
+  FROM turns JOIN u USING (trace)
+)
+SELECT day, user_id, agent_id, count(*) AS turns, {_sql.round_ratio('sum(ms)', 'count(ms) * 1000')} AS avg_latency_sec
+FROM x GROUP BY ALL"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.operators.events import (
     answer_state,
     answer_text,
@@ -68,3 +69,65 @@ def search_queries(activity: DataFrame) -> DataFrame:
         query_scalar(F.col("payload")).alias("query_text"),
         "trace",
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+from assistlog.operators.grounding import SOURCE_COUNT_CTES as _SOURCE_COUNT_CTES
+
+_PARTS = "'$.request.query.parts'"
+_SEGS = "'$.groundedContent.textGroundingMetadata.segments'"
+
+USER_ACTIVITY_DETAIL_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+rows AS (SELECT row_number() OVER () AS rid, * FROM activity WHERE method IN ('Search', 'StreamAssist')),
+{_SOURCE_COUNT_CTES}
+SELECT timestamp, day, user_id, method, coalesce({_sql.scalar('j', '$.response.answer.state')}, '') AS state,
+       source_count, severity
+FROM counted"""
+
+# Question and answer text of each assistant turn (``rid``) of ``turns``.
+QA_TEXT_CTES = f"""parts AS (
+  SELECT rid, unnest(json_extract(j, '$.request.query.parts[*]')) AS p,
+         generate_subscripts(json_extract(j, '$.request.query.parts[*]'), 1) AS pi
+  FROM turns WHERE json_type(j, {_PARTS}) = 'ARRAY'
+),
+q AS (
+  SELECT rid, string_agg({_sql.string('p', '$.text')}, chr(10) ORDER BY pi) AS question_text
+  FROM parts WHERE {_sql.string('p', '$.text')} IS NOT NULL GROUP BY rid
+),
+reps AS (
+  SELECT rid, unnest(json_extract(j, '$.response.answer.replies[*]')) AS r,
+         generate_subscripts(json_extract(j, '$.response.answer.replies[*]'), 1) AS ri
+  FROM turns WHERE json_type(j, '$.response.answer.replies') = 'ARRAY'
+),
+segs AS (
+  SELECT rid, ri, unnest(json_extract(r, '$.groundedContent.textGroundingMetadata.segments[*]')) AS s,
+         generate_subscripts(json_extract(r, '$.groundedContent.textGroundingMetadata.segments[*]'), 1) AS si
+  FROM reps WHERE json_type(r, {_SEGS}) = 'ARRAY'
+),
+g AS (
+  SELECT rid, string_agg({_sql.string('s', '$.text')}, ''
+                         ORDER BY TRY_CAST({_sql.scalar('s', '$.startIndex')} AS BIGINT) NULLS FIRST, ri, si) AS grounded
+  FROM segs WHERE {_sql.string('s', '$.text')} IS NOT NULL GROUP BY rid
+),
+plain AS (SELECT rid, max({_sql.string('r', '$.groundedContent.content.text')}) AS plain FROM reps GROUP BY rid),
+qa AS (
+  SELECT turns.*, q.question_text, coalesce(g.grounded, plain.plain) AS answer_text
+  FROM turns LEFT JOIN q USING (rid) LEFT JOIN g USING (rid) LEFT JOIN plain USING (rid)
+)"""
+
+USER_QUESTIONS_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+turns AS (SELECT row_number() OVER () AS rid, * FROM activity WHERE method = 'StreamAssist'),
+{QA_TEXT_CTES}
+SELECT timestamp, day, engine_id, user_id, question_text, answer_text, trace FROM qa"""
+
+MASKED_QUESTION_DETAIL_SQL = f"""WITH uq AS ({USER_QUESTIONS_SQL})
+SELECT timestamp, day, engine_id,
+       CASE WHEN user_id IS NOT NULL THEN '<elided>' END AS user_id,
+       CASE WHEN question_text IS NOT NULL THEN '<elided>' END AS question_text,
+       CASE WHEN answer_text IS NOT NULL THEN '<elided>' END AS answer_text, trace
+FROM uq"""
+
+SEARCH_QUERIES_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT timestamp, day, engine_id, user_id, {_sql.scalar('j', '$.request.query')} AS query_text, trace
+FROM activity WHERE method = 'Search'"""

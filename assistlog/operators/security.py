@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.functions.numeric import pct
 from assistlog.operators.events import end_user_checks
 from assistlog.schema import END_USER_CLIENT_PREFIX, SELF_TRAFFIC_CLIENT, THREAT_TYPES
@@ -82,3 +83,46 @@ def guardrail_self_traffic_daily(checks: DataFrame) -> DataFrame:
         .withColumn("self_pct", pct("self_checks", "_all"))
         .drop("_all")
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+MODEL_ARMOR_BLOCK_SQL = f"""{_sql.ARCHIVED_CHECKS},
+g AS (SELECT day, operation, count(*) FILTER (WHERE matched) AS blocked, count(*) AS inspected FROM end_user GROUP BY ALL)
+SELECT day, operation, blocked, inspected, {_sql.pct('blocked', 'inspected')} AS block_pct FROM g"""
+
+MODEL_ARMOR_THREATS_SQL = f"""{_sql.ARCHIVED_CHECKS}
+SELECT day, {", ".join(f"count(*) FILTER (WHERE {t}) AS {t}" for t in CATEGORY_THREATS)}
+FROM end_user GROUP BY day"""
+
+MODEL_ARMOR_THREATS_LONG_SQL = "\nUNION ALL\n".join(
+    f"""SELECT day, '{t}' AS threat_type, count(*) FILTER (WHERE {t}) AS threat_count FROM end_user GROUP BY day"""
+    for t in THREAT_TYPES
+)
+MODEL_ARMOR_THREATS_LONG_SQL = f"{_sql.ARCHIVED_CHECKS}\n{MODEL_ARMOR_THREATS_LONG_SQL}"
+
+MODEL_ARMOR_BY_CLIENT_SQL = f"""{_sql.ARCHIVED_CHECKS},
+g AS (SELECT day, client_name, operation, template_id, count(*) FILTER (WHERE matched) AS blocked, count(*) AS inspected
+      FROM end_user GROUP BY ALL)
+SELECT day, client_name, operation, template_id, blocked, inspected, {_sql.pct('blocked', 'inspected')} AS block_pct FROM g"""
+
+MODEL_ARMOR_VERDICT_DAILY_SQL = f"""{_sql.ARCHIVED_CHECKS}
+SELECT day, operation, count(*) AS checks, count(*) FILTER (WHERE blocked_verdict) AS blocked,
+       count(*) FILTER (WHERE prompt_injection) AS injection_attempts
+FROM end_user GROUP BY ALL"""
+
+GUARDRAIL_CHECKS_SQL = f"""{_sql.RAW_CHECKS}
+SELECT * FROM checks"""
+
+END_USER_GUARDRAIL_CHECKS_SQL = f"""{_sql.RAW_CHECKS}
+SELECT * FROM checks WHERE starts_with(client_name, 'GEMINI_ENTERPRISE')"""
+
+GUARDRAIL_SELF_TRAFFIC_DAILY_SQL = f"""{_sql.RAW_CHECKS},
+g AS (SELECT day,
+             count(*) FILTER (WHERE coalesce(starts_with(client_name, 'GEMINI_ENTERPRISE'), false)) AS end_user_checks,
+             count(*) FILTER (WHERE coalesce(client_name = 'VERTEX_AI', false)) AS self_checks,
+             count(*) FILTER (WHERE NOT coalesce(starts_with(client_name, 'GEMINI_ENTERPRISE'), false)
+                                AND NOT coalesce(client_name = 'VERTEX_AI', false)) AS other_checks,
+             count(*) AS n
+      FROM checks GROUP BY day)
+SELECT day, end_user_checks, self_checks, other_checks, {_sql.pct('self_checks', 'n')} AS self_pct FROM g"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.functions.calendar import utc_hour, utc_weekday
 from assistlog.functions.numeric import pct, round_ratio
 from assistlog.operators.events import answer_state, query_events, turn_events
@@ -77,3 +78,43 @@ def hourly_heatmap(activity: DataFrame) -> DataFrame:
         .groupBy(utc_weekday("timestamp").alias("weekday"), utc_hour("timestamp").alias("hour_of_day"))
         .agg(F.count(F.lit(1)).alias("queries"))
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+_QUERY = "method IN ('Search', 'StreamAssist')"
+
+DAILY_QUERIES_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT day, engine_id, count(*) AS queries FROM activity WHERE {_QUERY} GROUP BY day, engine_id"""
+
+DAILY_QUERIES_BY_METHOD_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT day, method, count(*) AS calls FROM activity WHERE {_QUERY} GROUP BY day, method"""
+
+DAILY_AGENT_CALLS_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT day, count(*) AS agent_calls FROM activity WHERE method = 'StreamAssist' GROUP BY day"""
+
+QUERIES_PER_USER_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT user_id,
+       count(*) FILTER (WHERE method = 'StreamAssist') AS agent_calls,
+       count(*) FILTER (WHERE method = 'Search') AS searches,
+       count(*) AS total_queries
+FROM activity WHERE {_QUERY} GROUP BY user_id"""
+
+DAILY_ACTIVE_USERS_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+per_day AS (SELECT day, count(DISTINCT user_id) AS active_users, count(*) AS queries
+            FROM activity WHERE {_QUERY} GROUP BY day)
+SELECT day, active_users, queries, {_sql.round_ratio('queries', 'active_users')} AS queries_per_user FROM per_day"""
+
+DAILY_FAILURE_RATE_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+per_day AS (SELECT day, count(*) FILTER (WHERE severity IN ('ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY')) AS failures,
+                   count(*) AS total FROM activity GROUP BY day)
+SELECT day, failures, total, {_sql.pct('failures', 'total')} AS failure_pct FROM per_day"""
+
+STREAMASSIST_STATE_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT day, coalesce({_sql.scalar('j', '$.response.answer.state')}, 'UNKNOWN') AS state, count(*) AS n
+FROM activity WHERE method = 'StreamAssist' GROUP BY ALL"""
+
+HOURLY_HEATMAP_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT strftime(timezone('UTC', timestamp), '%A') AS weekday, CAST(hour(timezone('UTC', timestamp)) AS BIGINT) AS hour_of_day,
+       count(*) AS queries
+FROM activity WHERE {_QUERY} GROUP BY ALL"""

@@ -69,13 +69,19 @@ def allow_list(logs: DataFrame) -> DataFrame:
     return logs.where(keep)
 
 
+# Among copies received at the same instant, the choice is made deterministic by these
+# columns (NULL last), so reruns and streams keep the same copy.
+TIE_BREAK = ["json_payload", "labels", "severity", "trace", "span_id", "text_payload"]
+
+
 def dedup_logs(logs: DataFrame, key: list[str] = LOG_KEY, order: str = "receive_timestamp") -> DataFrame:
     """One row per log key; the earliest received copy wins.  NULL key parts are equal.
 
     The rank filter lets Spark keep one row per key within each input partition before the
     shuffle, so a key with many copies costs one row per partition on the wire.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.col(order).asc_nulls_last()))
+    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAK if c in logs.columns and c not in key]
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.col(order).asc_nulls_last(), *ties))
     return logs.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
 
 
