@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.schema import (
     ACTIVITY_SUFFIX,
     API_ERRORS_SUFFIX,
@@ -89,3 +90,40 @@ def log_volume_audit(logs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("_chars").alias("payload_chars"))
         .withColumn("archived", F.col("source").isin(ARCHIVED_SOURCES))
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+_OTHERS = "severity, trace, span_id, labels, resource, json_payload, text_payload"
+
+DUPLICATE_KEY_AUDIT_SQL = f"""WITH rows AS (SELECT * FROM assistant_logs WHERE insert_id IS NOT NULL),
+ids AS (SELECT insert_id, count(*) AS n, count(DISTINCT timestamp) AS n_ts, count(DISTINCT log_name) AS n_logs
+        FROM rows GROUP BY insert_id),
+keys AS (SELECT log_name, timestamp, insert_id, count(*) AS n, count(DISTINCT ({_OTHERS})) AS versions
+         FROM rows GROUP BY log_name, timestamp, insert_id)
+SELECT (SELECT count(*) FILTER (WHERE n > 1) FROM ids) AS repeated_ids,
+       (SELECT CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM ids) AS rows_with_repeated_id,
+       (SELECT count(*) FILTER (WHERE n_ts >= 2) FROM ids) AS ids_across_timestamps,
+       (SELECT count(*) FILTER (WHERE n_logs >= 2) FROM ids) AS ids_across_logs,
+       (SELECT count(*) FILTER (WHERE n > 1) FROM keys) AS repeated_keys,
+       (SELECT CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM keys) AS rows_in_repeated_keys,
+       (SELECT count(*) FILTER (WHERE n > 1 AND versions = 1) FROM keys) AS identical_key_groups"""
+
+LOG_VOLUME_AUDIT_SQL = f"""WITH {_sql.RAW},
+s AS (
+  SELECT CASE
+           WHEN suffix(log_name, 'gemini_enterprise_user_activity') THEN 'activity'
+           WHEN suffix(log_name, 'gen_ai.user.message') THEN 'trace_request'
+           WHEN suffix(log_name, 'gen_ai.choice') THEN 'trace_response'
+           WHEN suffix(log_name, 'api_errors') THEN 'api_errors'
+           WHEN suffix(log_name, 'sanitize_operations') THEN
+             CASE WHEN coalesce(starts_with({_sql.scalar('lj', _sql.CLIENT.strip("'"))}, 'GEMINI_ENTERPRISE'), false) THEN 'guardrail_end_user'
+                  WHEN coalesce({_sql.scalar('lj', _sql.CLIENT.strip("'"))} = 'VERTEX_AI', false) THEN 'guardrail_self'
+                  ELSE 'guardrail_other' END
+           ELSE 'other' END AS source,
+         coalesce(length(json_payload), 0) + coalesce(length(text_payload), 0) AS chars
+  FROM raw
+)
+SELECT source, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS payload_chars,
+       source IN ('activity', 'trace_request', 'trace_response', 'api_errors', 'guardrail_end_user') AS archived
+FROM s GROUP BY source"""

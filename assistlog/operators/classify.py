@@ -14,6 +14,8 @@ from typing import Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from assistlog.functions import sql_text as _sql
 from pyspark.sql import types as T
 
 from assistlog.functions.calendar import utc_day
@@ -232,3 +234,54 @@ def label_with_model(prompts: DataFrame, model: TextModel) -> DataFrame:
         json_scalar(parsed, "$.intent").alias("intent"),
         json_scalar(parsed, "$.sentiment").alias("sentiment"),
     )
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+_PARTS = "'$.request.query.parts'"
+
+CLASSIFICATION_CANDIDATES_SQL = f"""{_sql.RAW_ACTIVITY},
+rows AS (SELECT row_number() OVER () AS rid, * FROM activity WHERE method IN ('Search', 'StreamAssist')),
+parts AS (
+  SELECT rid, unnest(json_extract(j, '$.request.query.parts[*]')) AS p,
+         generate_subscripts(json_extract(j, '$.request.query.parts[*]'), 1) AS pi
+  FROM rows WHERE json_type(j, {_PARTS}) = 'ARRAY'
+),
+q AS (
+  SELECT rid, string_agg({_sql.string('p', '$.text')}, chr(10) ORDER BY pi) AS parts_text
+  FROM parts WHERE {_sql.string('p', '$.text')} IS NOT NULL GROUP BY rid
+),
+c AS (
+  SELECT rows.*, coalesce({_sql.scalar('j', '$.request.query')}, q.parts_text) AS question_text
+  FROM rows LEFT JOIN q USING (rid)
+)
+SELECT timestamp, day, question_text FROM c WHERE question_text IS NOT NULL AND question_text <> '<elided>'"""
+
+UNCLASSIFIED_QUESTIONS_SQL = f"""WITH c AS ({CLASSIFICATION_CANDIDATES_SQL})
+SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM content_topics t WHERE t.timestamp = c.timestamp)"""
+
+_INSTRUCTION_SQL = INSTRUCTION.replace("'", "''").replace("\n", "' || chr(10) || '")
+
+CLASSIFICATION_PROMPTS_SQL = f"""WITH u AS ({UNCLASSIFIED_QUESTIONS_SQL})
+SELECT timestamp, day, '{_INSTRUCTION_SQL}' || substring(question_text, 1, {MAX_QUESTION_CHARS}) AS prompt FROM u"""
+
+_STRIPPED = r"regexp_replace(regexp_replace(reply, '^\s*```([jJ][sS][oO][nN])?', ''), '```\s*$', '')"
+
+PARSE_MODEL_REPLIES_SQL = f"""WITH s AS (SELECT timestamp, {_STRIPPED} AS body FROM model_replies),
+v AS (SELECT timestamp, CASE WHEN json_valid(body) THEN body END AS doc FROM s)
+SELECT timestamp, {_sql.day('timestamp')} AS day, {_sql.scalar('doc', '$.topic')} AS topic,
+       {_sql.scalar('doc', '$.intent')} AS intent, {_sql.scalar('doc', '$.sentiment')} AS sentiment
+FROM v"""
+
+TOPIC_DISTRIBUTION_SQL = """SELECT day, topic, count(*) AS n FROM content_topics WHERE topic IS NOT NULL GROUP BY ALL"""
+
+INTENT_DISTRIBUTION_SQL = """SELECT day, intent, count(*) AS n FROM content_topics WHERE intent IS NOT NULL GROUP BY ALL"""
+
+SENTIMENT_DAILY_SQL = f"""WITH g AS (
+  SELECT day, count(*) FILTER (WHERE sentiment = '긍정') AS positive, count(*) FILTER (WHERE sentiment = '중립') AS neutral,
+         count(*) FILTER (WHERE sentiment = '부정') AS negative, count(*) AS n
+  FROM content_topics GROUP BY day
+)
+SELECT day, positive, neutral, negative, {_sql.pct('negative', 'n')} AS negative_pct FROM g"""
+
+CLASSIFIED_ROWS_RECENT_SQL = """SELECT day, count(*) AS classified_rows FROM content_topics GROUP BY day ORDER BY day DESC LIMIT 10"""

@@ -13,6 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from assistlog.operators import agents as _agents
+from assistlog.operators import classify as _classify
+from assistlog.operators import detail as _detail
+from assistlog.operators import grounding as _grounding
+from assistlog.operators import security as _security
+from assistlog.operators import usage as _usage
 from assistlog.functions.calendar import weekday_order
 from assistlog.operators.kpi import top_by_total
 from assistlog.schema import NEGATIVE, NEUTRAL, POSITIVE
@@ -214,3 +220,96 @@ def apply_controls(
 
 
 SENTIMENT_COLUMNS = {"positive": POSITIVE, "neutral": NEUTRAL, "negative": NEGATIVE}
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+
+
+def _sql_sum(c: str) -> str:
+    return f"CAST(sum({c}) AS BIGINT)"
+
+
+def _sql_ratio(n: str, d: str) -> str:
+    return f"(CAST({n} AS DOUBLE) / nullif(CAST({d} AS DOUBLE), 0))"
+
+
+SCORECARD_TOTALS_SQL = f"""WITH q AS ({_usage.DAILY_QUERIES_SQL}), a AS ({_usage.DAILY_AGENT_CALLS_SQL}),
+u AS ({_usage.DAILY_ACTIVE_USERS_SQL}), b AS ({_security.MODEL_ARMOR_BLOCK_SQL})
+SELECT (SELECT CAST(coalesce(sum(queries), 0) AS BIGINT) FROM q) AS total_queries,
+       (SELECT CAST(coalesce(sum(agent_calls), 0) AS BIGINT) FROM a) AS agent_calls,
+       (SELECT CAST(coalesce(sum(active_users), 0) AS BIGINT) FROM u) AS user_days,
+       (SELECT CAST(coalesce(sum(blocked), 0) AS BIGINT) FROM b) AS blocked"""
+
+SCORECARD_UNIQUE_USERS_SQL = f"""WITH p AS ({_usage.QUERIES_PER_USER_SQL})
+SELECT count(DISTINCT user_id) AS unique_users FROM p"""
+
+SCORECARD_FAILURE_RATE_SQL = f"""WITH d AS ({_usage.DAILY_FAILURE_RATE_SQL}),
+s AS (SELECT {_sql_sum('failures')} AS failures, {_sql_sum('total')} AS total FROM d)
+SELECT failures, total, {_sql_ratio('failures', 'total')} AS failure_rate, {_sql_ratio('failures', 'total')} > 0.05 AS alert FROM s"""
+
+SCORECARD_GROUNDING_SQL = f"""WITH d AS ({_grounding.GROUNDING_COVERAGE_DAILY_SQL}),
+s AS (SELECT {_sql_sum('answers')} AS answers, {_sql_sum('grounded_answers')} AS grounded_answers,
+             avg(avg_sources_per_answer) AS mean_daily_sources FROM d)
+SELECT answers, grounded_answers, {_sql_ratio('grounded_answers', 'answers')} AS grounded_rate, mean_daily_sources FROM s"""
+
+SCORECARD_QUERIES_PER_USER_SQL = f"""WITH d AS ({_usage.DAILY_ACTIVE_USERS_SQL}),
+s AS (SELECT {_sql_sum('queries')} AS queries, {_sql_sum('active_users')} AS user_days FROM d)
+SELECT queries, user_days, {_sql_ratio('queries', 'user_days')} AS queries_per_user FROM s"""
+
+SCORECARD_INJECTION_RATE_SQL = f"""WITH d AS ({_security.MODEL_ARMOR_VERDICT_DAILY_SQL}),
+s AS (SELECT {_sql_sum('checks')} AS checks, {_sql_sum('injection_attempts')} AS injection_attempts FROM d)
+SELECT checks, injection_attempts, {_sql_ratio('injection_attempts', 'checks')} AS injection_rate FROM s"""
+
+SCORECARD_LATENCY_SLO_SQL = f"""WITH d AS ({_agents.RESPONSE_LATENCY_DAILY_EXACT_SQL}),
+s AS (SELECT max(p95_sec) AS worst_p95_sec, max(day) AS latest_day FROM d)
+SELECT worst_p95_sec, latest_day, (SELECT avg(p95_sec) FROM d WHERE d.day = s.latest_day) AS latest_p95_sec,
+       (SELECT avg(p95_sec) FROM d WHERE d.day = s.latest_day) > 30.0 AS breach
+FROM s"""
+
+SCORECARD_NEGATIVE_RATE_SQL = f"""WITH d AS ({_classify.SENTIMENT_DAILY_SQL})
+SELECT {_sql_ratio('sum(negative)', 'sum(positive) + sum(neutral) + sum(negative)')} AS negative_rate FROM d"""
+
+HEATMAP_PIVOT_SQL = f"""WITH h AS ({_usage.HOURLY_HEATMAP_SQL})
+SELECT weekday,
+       CAST(list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], weekday) AS BIGINT) AS weekday_order,
+       {", ".join(f"CAST(sum(queries) FILTER (WHERE hour_of_day = {h}) AS BIGINT) AS h{h:02d}" for h in range(24))}
+FROM h GROUP BY weekday"""
+
+TOP_SOURCES_SQL = f"""WITH s AS ({_grounding.GROUNDING_TOP_SOURCES_SQL})
+SELECT source, citations FROM s ORDER BY citations DESC, source ASC LIMIT 15"""
+
+TOP_USERS_SQL = f"""WITH p AS ({_usage.QUERIES_PER_USER_SQL})
+SELECT * FROM p ORDER BY total_queries DESC, user_id ASC NULLS LAST LIMIT 20"""
+
+AGENT_INTEREST_VS_USAGE_SQL = f"""WITH pv AS ({_agents.AGENT_PAGE_VIEWS_SQL}), au AS ({_agents.AGENT_USAGE_DAILY_SQL}),
+v AS (SELECT agent_id, sum(views) FILTER (WHERE page_type = 'agent') AS page_views FROM pv WHERE agent_id IS NOT NULL GROUP BY agent_id),
+c AS (SELECT agent_id, sum(calls) AS calls, max(users) AS peak_daily_users FROM au WHERE agent_id IS NOT NULL GROUP BY agent_id)
+SELECT coalesce(v.agent_id, c.agent_id) AS agent_id, CAST(coalesce(page_views, 0) AS BIGINT) AS page_views,
+       CAST(coalesce(calls, 0) AS BIGINT) AS calls, CAST(coalesce(peak_daily_users, 0) AS BIGINT) AS peak_daily_users
+FROM v FULL OUTER JOIN c ON v.agent_id = c.agent_id"""
+
+THREAT_TOTALS_SQL = f"""WITH t AS ({_security.MODEL_ARMOR_THREATS_LONG_SQL})
+SELECT threat_type, {_sql_sum('threat_count')} AS total FROM t GROUP BY threat_type ORDER BY total DESC, threat_type ASC"""
+
+STATE_SHARE_SQL = f"""WITH s AS ({_usage.STREAMASSIST_STATE_SQL})
+SELECT day, state, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY day) AS share FROM s"""
+
+CLIENT_MIX_SQL = f"""WITH c AS ({_security.MODEL_ARMOR_BY_CLIENT_SQL})
+SELECT day, client_name, {_sql_sum('inspected')} AS inspected, {_sql_sum('blocked')} AS blocked, avg(block_pct) AS mean_block_pct
+FROM c GROUP BY day, client_name"""
+
+CONTENT_TOTALS_SQL = f"""WITH t AS ({_classify.TOPIC_DISTRIBUTION_SQL}), i AS ({_classify.INTENT_DISTRIBUTION_SQL})
+SELECT 'topic' AS kind, topic AS label, {_sql_sum('n')} AS total FROM t GROUP BY topic
+UNION ALL
+SELECT 'intent' AS kind, intent AS label, {_sql_sum('n')} AS total FROM i GROUP BY intent"""
+
+USER_DRILLDOWN_SQL = f"""WITH d AS ({_detail.USER_ACTIVITY_DETAIL_SQL})
+SELECT user_id, method, day, count(*) AS records, avg(source_count) AS avg_source_count FROM d GROUP BY ALL"""
+
+SEARCH_QUESTIONS_SQL = f"""WITH q AS ({_detail.USER_QUESTIONS_SQL})
+SELECT * FROM q WHERE contains(question_text, 'VPN') OR contains(answer_text, 'VPN') ORDER BY timestamp DESC"""
+
+FILTERED_USER_QUESTIONS_SQL = f"""WITH q AS ({_detail.USER_QUESTIONS_SQL})
+SELECT * FROM q WHERE day >= TIMESTAMPTZ '2026-11-03 00:00:00+00' AND day < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+  AND user_id = 'svc-report-runner@acme-corp.example'"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from assistlog.operators import agents, detail, grounding, security, usage
-from assistlog.plans import raw, views
+from assistlog.operators import agents, audit, classify, detail, grounding, kpi, reports, security, usage
+from assistlog.plans import archive, raw, views
+from assistlog.sources import archive as archive_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
 
@@ -37,6 +38,59 @@ CASES = {
     "user_questions": (views.user_questions, detail.USER_QUESTIONS_SQL),
     "masked_question_detail": (views.masked_question_detail, detail.MASKED_QUESTION_DETAIL_SQL),
     "search_queries": (views.search_queries, detail.SEARCH_QUERIES_SQL),
+    "kpi_daily_queries": (raw.kpi_daily_queries, kpi.KPI_DAILY_QUERIES_SQL),
+    "kpi_queries_by_method": (raw.kpi_queries_by_method, kpi.KPI_QUERIES_BY_METHOD_SQL),
+    "kpi_agent_calls": (raw.kpi_agent_calls, kpi.KPI_AGENT_CALLS_SQL),
+    "kpi_top_users": (raw.kpi_top_users, kpi.KPI_TOP_USERS_SQL),
+    "kpi_active_users": (raw.kpi_active_users, kpi.KPI_ACTIVE_USERS_SQL),
+    "kpi_failure_rate": (raw.kpi_failure_rate, kpi.KPI_FAILURE_RATE_SQL),
+    "kpi_answer_state": (raw.kpi_answer_state, kpi.KPI_ANSWER_STATE_SQL),
+    "kpi_guardrail_block": (raw.kpi_guardrail_block, kpi.KPI_GUARDRAIL_BLOCK_SQL),
+    "kpi_guardrail_threats": (raw.kpi_guardrail_threats, kpi.KPI_GUARDRAIL_THREATS_SQL),
+    "kpi_hourly_heatmap": (raw.kpi_hourly_heatmap, kpi.KPI_HOURLY_HEATMAP_SQL),
+    "duplicate_key_audit": (raw.duplicate_key_audit, audit.DUPLICATE_KEY_AUDIT_SQL),
+    "log_volume_audit": (raw.log_volume_audit, audit.LOG_VOLUME_AUDIT_SQL),
+    "classification_candidates": (raw.classification_candidates, classify.CLASSIFICATION_CANDIDATES_SQL),
+    "unclassified_questions": (raw.unclassified_questions, classify.UNCLASSIFIED_QUESTIONS_SQL),
+    "classification_prompts": (raw.classification_prompts, classify.CLASSIFICATION_PROMPTS_SQL),
+    "parse_model_replies": (raw.parse_model_replies, classify.PARSE_MODEL_REPLIES_SQL),
+    "topic_distribution": (views.topic_distribution, classify.TOPIC_DISTRIBUTION_SQL),
+    "intent_distribution": (views.intent_distribution, classify.INTENT_DISTRIBUTION_SQL),
+    "sentiment_daily": (views.sentiment_daily, classify.SENTIMENT_DAILY_SQL),
+    "classified_rows_recent": (views.classified_rows_recent, classify.CLASSIFIED_ROWS_RECENT_SQL),
+    "archive_allow_list": (archive.archive_allow_list, archive_sql.ARCHIVE_ALLOW_LIST_SQL),
+    "archive_dedup": (archive.archive_dedup, archive_sql.ARCHIVE_DEDUP_SQL),
+    "archive_backfill": (archive.archive_backfill, archive_sql.ARCHIVE_BACKFILL_SQL),
+    "archive_stream": (archive.archive_stream, archive_sql.ARCHIVE_BACKFILL_SQL),
+    "recent_log_window": (archive.recent_log_window, archive_sql.RECENT_LOG_WINDOW_SQL),
+    "archive_history": (archive.archive_history, archive_sql.ARCHIVE_HISTORY_SQL),
+    "archive_lookback_rows": (archive.archive_lookback_rows, archive_sql.ARCHIVE_LOOKBACK_ROWS_SQL),
+    "scorecard_totals": (views.scorecard_totals, reports.SCORECARD_TOTALS_SQL),
+    "scorecard_unique_users": (views.scorecard_unique_users, reports.SCORECARD_UNIQUE_USERS_SQL),
+    "scorecard_failure_rate": (views.scorecard_failure_rate, reports.SCORECARD_FAILURE_RATE_SQL),
+    "scorecard_grounding": (views.scorecard_grounding, reports.SCORECARD_GROUNDING_SQL),
+    "scorecard_queries_per_user": (views.scorecard_queries_per_user, reports.SCORECARD_QUERIES_PER_USER_SQL),
+    "scorecard_injection_rate": (views.scorecard_injection_rate, reports.SCORECARD_INJECTION_RATE_SQL),
+    "scorecard_latency_slo": (views.scorecard_latency_slo, reports.SCORECARD_LATENCY_SLO_SQL),
+    "scorecard_negative_rate": (views.scorecard_negative_rate, reports.SCORECARD_NEGATIVE_RATE_SQL),
+    "heatmap_pivot": (views.heatmap_pivot, reports.HEATMAP_PIVOT_SQL),
+    "top_sources": (views.top_sources, reports.TOP_SOURCES_SQL),
+    "top_users": (views.top_users, reports.TOP_USERS_SQL),
+    "agent_interest_vs_usage": (views.agent_interest_vs_usage, reports.AGENT_INTEREST_VS_USAGE_SQL),
+    "threat_totals": (views.threat_totals, reports.THREAT_TOTALS_SQL),
+    "state_share": (views.state_share, reports.STATE_SHARE_SQL),
+    "client_mix": (views.client_mix, reports.CLIENT_MIX_SQL),
+    "content_totals": (views.content_totals, reports.CONTENT_TOTALS_SQL),
+    "user_drilldown": (views.user_drilldown, reports.USER_DRILLDOWN_SQL),
+    "search_questions": (views.search_questions, reports.SEARCH_QUESTIONS_SQL),
+    "filtered_user_questions": (views.filtered_user_questions, reports.FILTERED_USER_QUESTIONS_SQL),
+}
+
+# Results whose row order is part of the answer.
+ORDERED = {
+    "kpi_daily_queries", "kpi_queries_by_method", "kpi_agent_calls", "kpi_top_users", "kpi_active_users",
+    "kpi_failure_rate", "kpi_answer_state", "kpi_guardrail_block", "kpi_guardrail_threats",
+    "classified_rows_recent", "top_sources", "top_users", "threat_totals",
 }
 
 
@@ -55,4 +109,4 @@ def test_matches_reference_sql(spark, connections, name, scale):
     df = job(spark, data_dir(scale))
     names, expected = duck_rows(connections[scale], sql)
     assert df.columns == names
-    assert_same_rows(spark_rows(df), expected)
+    assert_same_rows(spark_rows(df), expected, ordered=name in ORDERED)
