@@ -73,7 +73,7 @@ archived AS (
 def activity(source: str) -> str:
     """Typed activity rows of ``source``."""
     return f"""activity AS (
-  SELECT timestamp, {day('timestamp')} AS day, severity, trace, log_name, insert_id, receive_timestamp, j,
+  SELECT timestamp, {day('timestamp')} AS day, severity, trace, log_name, insert_id, receive_timestamp, json_payload, j,
          {scalar('j', '$.userIamPrincipal')} AS user_id,
          {scalar('j', '$.logMetadata.methodName')} AS method,
          coalesce({segment(scalar('j', '$.logMetadata.name'), 'engines')},

@@ -50,7 +50,9 @@ def candidate_rows(raw: DataFrame) -> DataFrame:
     text = F.coalesce(query_scalar(payload), question_text(payload))
     return (
         query_events(activity_rows(raw))
-        .select("log_name", "timestamp", "insert_id", "receive_timestamp", "day", text.alias("question_text"))
+        .select(
+            "log_name", "timestamp", "insert_id", "receive_timestamp", "day", "json_payload", text.alias("question_text")
+        )
         .where(F.col("question_text").isNotNull() & (F.col("question_text") != F.lit(ELIDED)))
     )
 
@@ -240,7 +242,7 @@ def label_with_model(prompts: DataFrame, model: TextModel) -> DataFrame:
 
 _PARTS = "'$.request.query.parts'"
 
-CLASSIFICATION_CANDIDATES_SQL = f"""{_sql.RAW_ACTIVITY},
+CANDIDATE_ROWS_SQL = f"""{_sql.RAW_ACTIVITY},
 rows AS (SELECT row_number() OVER () AS rid, * FROM activity WHERE method IN ('Search', 'StreamAssist')),
 parts AS (
   SELECT rid, unnest(json_extract(j, '$.request.query.parts[*]')) AS p,
@@ -254,8 +256,11 @@ q AS (
 c AS (
   SELECT rows.*, coalesce({_sql.scalar('j', '$.request.query')}, q.parts_text) AS question_text
   FROM rows LEFT JOIN q USING (rid)
-)
-SELECT timestamp, day, question_text FROM c WHERE question_text IS NOT NULL AND question_text <> '<elided>'"""
+),
+candidates AS (SELECT * FROM c WHERE question_text IS NOT NULL AND question_text <> '<elided>')"""
+
+CLASSIFICATION_CANDIDATES_SQL = f"""{CANDIDATE_ROWS_SQL}
+SELECT timestamp, day, question_text FROM candidates"""
 
 UNCLASSIFIED_QUESTIONS_SQL = f"""WITH c AS ({CLASSIFICATION_CANDIDATES_SQL})
 SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM content_topics t WHERE t.timestamp = c.timestamp)"""

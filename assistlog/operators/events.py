@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assistlog.functions import sql_text as _sql
 from assistlog.functions.calendar import utc_day
 from assistlog.functions.json import json_array, json_scalar, json_string, label_value, parse_json
 from assistlog.functions.text import path_segment
@@ -55,6 +56,7 @@ def activity_rows(logs: DataFrame) -> DataFrame:
             "log_name",
             "insert_id",
             "receive_timestamp",
+            "json_payload",
             parse_json("json_payload").alias("payload"),
         )
         .withColumns(
@@ -260,3 +262,9 @@ def trace_turns(spans: DataFrame) -> DataFrame:
 def latency_ms(req_ts: Column, resp_ts: Column) -> Column:
     """Whole milliseconds from request to response, truncated toward zero."""
     return F.call_function("div", F.unix_micros(resp_ts) - F.unix_micros(req_ts), F.lit(1000))
+
+
+# -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
+
+ACTIVITY_EVENTS_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
+SELECT timestamp, day, user_id, method, severity, trace, engine_id FROM activity"""

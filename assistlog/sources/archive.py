@@ -259,20 +259,3 @@ ARCHIVE_LOOKBACK_ROWS_SQL = f"""WITH w AS (
   SELECT coalesce(least(max(timestamp), {_sql.NOW}), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS watermark FROM log_archive
 )
 SELECT {_COLUMNS} FROM assistant_logs, w WHERE timestamp >= w.watermark - INTERVAL 3 HOUR"""
-
-ARCHIVE_INCREMENTAL_MERGE_SQL = f"""WITH w AS (
-  SELECT coalesce(least(max(timestamp), {_sql.NOW}), TIMESTAMPTZ '1970-01-01 00:00:00+00') - INTERVAL 3 HOUR AS bound
-  FROM log_archive
-),
-{_sql.RAW},
-cand AS (
-  SELECT raw.* EXCLUDE (j, lj, rj) FROM raw, w WHERE raw.timestamp >= w.bound AND {_sql.ALLOWED}
-  QUALIFY row_number() OVER (PARTITION BY log_name, timestamp, insert_id ORDER BY receive_timestamp, json_payload NULLS LAST,
-          labels NULLS LAST, severity NULLS LAST, trace NULLS LAST, span_id NULLS LAST, text_payload NULLS LAST) = 1
-)
-SELECT {_COLUMNS}, CAST(timezone('UTC', timestamp) AS DATE) AS log_date FROM cand
-WHERE NOT EXISTS (
-  SELECT 1 FROM log_archive a, w
-  WHERE a.timestamp >= w.bound AND a.log_name IS NOT DISTINCT FROM cand.log_name
-    AND a.timestamp IS NOT DISTINCT FROM cand.timestamp AND a.insert_id IS NOT DISTINCT FROM cand.insert_id
-)"""

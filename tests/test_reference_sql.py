@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from assistlog.operators import agents, audit, classify, detail, grounding, kpi, reports, security, usage
+from assistlog.operators import agents, audit, classify, detail, events, grounding, kpi, reports, security, usage
 from assistlog.plans import archive, raw, views
 from assistlog.sources import archive as archive_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
 
 CASES = {
+    "activity_events": (views.activity_events, events.ACTIVITY_EVENTS_SQL),
     "daily_queries": (views.daily_queries, usage.DAILY_QUERIES_SQL),
     "daily_queries_by_method": (views.daily_queries_by_method, usage.DAILY_QUERIES_BY_METHOD_SQL),
     "daily_agent_calls": (views.daily_agent_calls, usage.DAILY_AGENT_CALLS_SQL),
