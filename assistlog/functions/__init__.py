@@ -7,6 +7,7 @@ from assistlog.functions.json import (
     json_string,
     label_value,
     parse_json,
+    with_json,
 )
 from assistlog.functions.numeric import pct, round_ratio
 from assistlog.functions.text import path_segment, uri_host
@@ -17,6 +18,7 @@ __all__ = [
     "json_string",
     "label_value",
     "parse_json",
+    "with_json",
     "pct",
     "path_segment",
     "round_ratio",

@@ -9,12 +9,9 @@ the JSON text of an object, so a masked ``{}`` question would look like real tex
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CONTAINER_KINDS = ("OBJECT", "ARRAY")
-
-
 def parse_json(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; NULL when the text is not exactly one JSON value.
 
@@ -28,6 +25,25 @@ def parse_json(text: Column | str) -> Column:
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_json(df: DataFrame, column: str, alias: str = "payload") -> DataFrame:
+    """Adds ``alias``: the JSON text of ``column`` parsed into a VARIANT once per row.
+
+    The parse sits in a one-row lateral view (``inline`` of a one-element array).  Catalyst
+    copies projected expressions into the filters it pushes below a projection, so a filter
+    on a payload field would otherwise parse the payload again for every reference; filters
+    on generated columns stay above the generator, so here each payload is parsed once.
+    Rows whose text is not exactly one JSON document get NULL, as in ``parse_json``.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    doc = "_json_doc"
+    single = F.try_variant_get(F.col(doc), "$[1]", "variant").isNull()
+    return (
+        df.select("*", F.inline(F.array(F.struct(wrapped.alias(doc)))))
+        .withColumn(alias, F.when(single, F.try_variant_get(F.col(doc), "$[0]", "variant")))
+        .drop(doc)
+    )
+
+
 def _node(v: Column, path: str) -> Column:
     return v if path == "$" else F.try_variant_get(v, path, "variant")
 
@@ -35,9 +51,8 @@ def _node(v: Column, path: str) -> Column:
 def json_scalar(v: Column, path: str = "$") -> Column:
     """Text of the scalar at ``path`` of variant ``v``; NULL for objects, arrays and null."""
     node = _node(v, path)
-    kind = F.schema_of_variant(node)
-    is_scalar = ~(kind.startswith(_CONTAINER_KINDS[0]) | kind.startswith(_CONTAINER_KINDS[1]))
-    return F.when(is_scalar, F.try_variant_get(node, "$", "string"))
+    is_container = F.substring(F.schema_of_variant(node), 1, 5).isin("OBJEC", "ARRAY")
+    return F.when(~is_container, F.try_variant_get(node, "$", "string"))
 
 
 def json_string(v: Column, path: str = "$") -> Column:

@@ -19,7 +19,7 @@ from assistlog.functions import sql_text as _sql
 from pyspark.sql import types as T
 
 from assistlog.functions.calendar import utc_day
-from assistlog.functions.json import json_scalar, parse_json
+from assistlog.functions.json import json_scalar, with_json
 from assistlog.functions.numeric import pct
 from assistlog.operators.events import activity_rows, query_events, query_scalar, question_text
 from assistlog.schema import ELIDED, INTENTS, LOG_KEY, NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
@@ -176,12 +176,8 @@ def strip_fences(reply: F.Column) -> F.Column:
 def parse_labels(replies: DataFrame, reply_column: str = "reply") -> DataFrame:
     """Topic, intent and sentiment from raw replies.  A reply that does not parse as JSON
     keeps its row with NULL labels; values are not checked against the vocabulary."""
-    parsed = parse_json(strip_fences(F.col(reply_column)))
-    return replies.select(
-        "timestamp",
-        utc_day("timestamp").alias("day"),
-        parsed.alias("_v"),
-    ).select(
+    stripped = replies.select("timestamp", utc_day("timestamp").alias("day"), strip_fences(F.col(reply_column)).alias("_body"))
+    return with_json(stripped, "_body", "_v").select(
         "timestamp",
         "day",
         json_scalar(F.col("_v"), "$.topic").alias("topic"),
@@ -226,8 +222,9 @@ def classified_rows_recent(topics: DataFrame, n: int = 10) -> DataFrame:
 
 def label_with_model(prompts: DataFrame, model: TextModel) -> DataFrame:
     """Each prompt with the model's raw reply and the labels parsed from it."""
-    parsed = parse_json(strip_fences(F.col("reply")))
-    return generate_text(prompts, model).select(
+    replies = generate_text(prompts, model).withColumn("_body", strip_fences(F.col("reply")))
+    parsed = F.col("_v")
+    return with_json(replies, "_body", "_v").select(
         "timestamp",
         "day",
         "prompt",

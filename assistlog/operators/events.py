@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assistlog.functions import sql_text as _sql
 from assistlog.functions.calendar import utc_day
-from assistlog.functions.json import json_array, json_scalar, json_string, label_value, parse_json
+from assistlog.functions.json import json_array, json_scalar, json_string, label_value, with_json
 from assistlog.functions.text import path_segment
 from assistlog.schema import (
     ACTIVITY_SUFFIX,
@@ -46,19 +46,18 @@ def engine_from_user_event(payload: Column) -> Column:
 def activity_rows(logs: DataFrame) -> DataFrame:
     """Activity rows with user, method, engine and the parsed ``payload``."""
     payload = F.col("payload")
+    rows = logs.where(F.col("log_name").endswith(ACTIVITY_SUFFIX)).select(
+        "timestamp",
+        utc_day("timestamp").alias("day"),
+        "severity",
+        "trace",
+        "log_name",
+        "insert_id",
+        "receive_timestamp",
+        "json_payload",
+    )
     return (
-        logs.where(F.col("log_name").endswith(ACTIVITY_SUFFIX))
-        .select(
-            "timestamp",
-            utc_day("timestamp").alias("day"),
-            "severity",
-            "trace",
-            "log_name",
-            "insert_id",
-            "receive_timestamp",
-            "json_payload",
-            parse_json("json_payload").alias("payload"),
-        )
+        with_json(rows, "json_payload")
         .withColumns(
             {
                 "user_id": json_scalar(payload, "$.userIamPrincipal"),
@@ -197,15 +196,15 @@ def guardrail_checks(logs: DataFrame) -> DataFrame:
     """One typed row per guardrail check: operation, client, policy template, whether a
     filter matched, whether the verdict blocked, and one flag per threat type (never NULL)."""
     payload = F.col("payload")
+    rows = logs.where(F.col("log_name").endswith(GUARDRAIL_SUFFIX)).select(
+        "timestamp",
+        utc_day("timestamp").alias("day"),
+        label_value("labels", CLIENT_LABEL_KEY).alias("client_name"),
+        label_value(F.col("resource.labels"), "template_id").alias("template_id"),
+        "json_payload",
+    )
     return (
-        logs.where(F.col("log_name").endswith(GUARDRAIL_SUFFIX))
-        .select(
-            "timestamp",
-            utc_day("timestamp").alias("day"),
-            label_value("labels", CLIENT_LABEL_KEY).alias("client_name"),
-            label_value(F.col("resource.labels"), "template_id").alias("template_id"),
-            parse_json("json_payload").alias("payload"),
-        )
+        with_json(rows, "json_payload")
         .select(
             "timestamp",
             "day",
