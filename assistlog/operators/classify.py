@@ -117,9 +117,12 @@ class PandasModel:
         self.retries = retries
         self.partitions = partitions
         self.options = options
+        self.calls = None
 
     def generate(self, prompts: DataFrame, prompt_column: str = "prompt") -> DataFrame:
+        """Adds ``reply``.  ``self.calls`` counts the prompts sent, summed over tasks."""
         fn, batch_size, retries, options = self.fn, self.batch_size, self.retries, self.options
+        self.calls = calls = prompts.sparkSession.sparkContext.accumulator(0)
         schema = T.StructType(prompts.schema.fields + [T.StructField("reply", T.StringType())])
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,6 +130,7 @@ class PandasModel:
                 for start in range(0, len(batch), batch_size):
                     chunk = batch.iloc[start : start + batch_size].copy()
                     texts = chunk[prompt_column].tolist()
+                    calls.add(len(texts))
                     replies: list[str | None] = [None] * len(texts)
                     for _ in range(retries + 1):
                         try:
