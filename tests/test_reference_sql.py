@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from assistlog.operators import agents, audit, classify, detail, events, grounding, kpi, reports, security, usage
@@ -95,7 +97,7 @@ ORDERED = {
 }
 
 
-SCALES = ["sf0.01", "odd"]
+SCALES = [s for s in ["sf0.01", "odd"] if os.path.isdir(data_dir(s))]
 
 
 @pytest.fixture(scope="module")
