@@ -152,6 +152,14 @@ def answer_text(payload: Column) -> Column:
     return F.when(F.size(segments) > 0, grounded).otherwise(plain)
 
 
+def with_question_text(activity: DataFrame) -> DataFrame:
+    return activity.withColumn("question_text", question_text(F.col("payload")))
+
+
+def with_answer_text(activity: DataFrame) -> DataFrame:
+    return activity.withColumn("answer_text", answer_text(F.col("payload")))
+
+
 def mask_sensitive(detail: DataFrame, enabled: bool = True, columns=("user_id", "question_text", "answer_text")) -> DataFrame:
     """Replace personal columns with ``<elided>`` where not NULL, for viewers without access."""
     if not enabled:
