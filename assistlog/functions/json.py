@@ -35,13 +35,13 @@ def with_json(df: DataFrame, column: str, alias: str = "payload") -> DataFrame:
     Rows whose text is not exactly one JSON document get NULL, as in ``parse_json``.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
-    doc = "_json_doc"
-    single = F.try_variant_get(F.col(doc), "$[1]", "variant").isNull()
-    return (
-        df.select("*", F.inline(F.array(F.struct(wrapped.alias(doc)))))
-        .withColumn(alias, F.when(single, F.try_variant_get(F.col(doc), "$[0]", "variant")))
-        .drop(doc)
-    )
+
+    def unwrap(w: Column) -> Column:
+        single = F.try_variant_get(w, "$[1]", "variant").isNull()
+        return F.struct(F.when(single, F.try_variant_get(w, "$[0]", "variant")).alias(alias))
+
+    # transform() binds the parsed document to ``w`` once, so it is not parsed twice.
+    return df.select("*", F.inline(F.transform(F.array(wrapped), unwrap)))
 
 
 def _node(v: Column, path: str) -> Column:

@@ -30,6 +30,15 @@ class FileStore:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and bool(self._fs.getFileStatus(self._path(path)).isFile())
 
+    def file_version(self, path: str) -> tuple[int, int] | None:
+        """(length, modification time) of a plain file; None for folders and missing paths."""
+        if not self.exists(path):
+            return None
+        status = self._fs.getFileStatus(self._path(path))
+        if not status.isFile():
+            return None
+        return int(status.getLen()), int(status.getModificationTime())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

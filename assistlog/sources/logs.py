@@ -14,6 +14,25 @@ def with_declared_types(declared: T.StructType, found: T.StructType) -> T.Struct
     return T.StructType(declared.fields + [f for f in found.fields if f.name not in names])
 
 
+_FILE_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema of the Parquet data at ``path``.  For a single file the result is kept for
+    as long as the file's length and modification time stay the same, so repeated reports
+    over one file do not read its footer again."""
+    from assistlog.sources.files import FileStore
+
+    version = FileStore(spark, path).file_version(path)
+    key = (path, version)
+    if version is not None and key in _FILE_SCHEMAS:
+        return _FILE_SCHEMAS[key]
+    schema = spark.read.parquet(path).schema
+    if version is not None:
+        _FILE_SCHEMAS[key] = schema
+    return schema
+
+
 def read_logs(
     spark: SparkSession,
     path: str,
@@ -27,7 +46,7 @@ def read_logs(
     inference pass scans the data.
     """
     if format == "parquet":
-        found = spark.read.parquet(path).schema
+        found = parquet_schema(spark, path)
         return spark.read.schema(with_declared_types(schema, found)).parquet(path)
     return spark.read.schema(schema).format(format).load(path)
 
@@ -55,7 +74,7 @@ class LogTables:
         return read_logs(self.spark, self.path("log_archive"))
 
     def content_topics(self) -> DataFrame:
-        found = self.spark.read.parquet(self.path("content_topics")).schema
+        found = parquet_schema(self.spark, self.path("content_topics"))
         return self.spark.read.schema(with_declared_types(TOPICS_SCHEMA, found)).parquet(
             self.path("content_topics")
         )

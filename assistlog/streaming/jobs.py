@@ -20,7 +20,7 @@ from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
 from assistlog.schema import LOG_SCHEMA
 from assistlog.sources.archive import ArchiveStore, archive_rows, new_rows
 from assistlog.sources.files import FileStore
-from assistlog.sources.logs import with_declared_types
+from assistlog.sources.logs import parquet_schema, with_declared_types
 from assistlog.sources.store import conform
 
 
@@ -35,7 +35,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet log files under ``path`` as a stream, with the declared envelope schema
     (plus any further column of the existing files)."""
-    found = spark.read.parquet(path).schema
+    found = parquet_schema(spark, path)
     reader = spark.readStream.schema(with_declared_types(LOG_SCHEMA, found))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
