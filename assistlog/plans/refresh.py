@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -20,6 +21,7 @@ def refresh_dashboard(
     topics: DataFrame,
     output_dir: str,
     params: ReportParams = DEFAULT_PARAMS,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Merges ``raw_logs`` into the archive, then writes every view and scorecard of the
     reporting window as a Parquet table under ``output_dir`` (replacing the previous
@@ -33,15 +35,25 @@ def refresh_dashboard(
     cached = [dashboard.activity, dashboard.checks, dashboard.turns]
     for df in cached:
         df.persist(StorageLevel.MEMORY_AND_DISK)
+    names = VIEW_NAMES + LABEL_VIEW_NAMES + SCORECARD_NAMES
     try:
-        names = VIEW_NAMES + LABEL_VIEW_NAMES + SCORECARD_NAMES
-        for name in names:
-            dashboard.view(name).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+        # Fill the caches first, then write the small views as concurrent jobs so the
+        # cluster is not idle between them.
+        for df in cached:
+            df.count()
+
+        def write(name: str):
+            view = dashboard.view(name)
+            view.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+            return view.schema
+
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            schemas = dict(zip(names, pool.map(write, names)))
     finally:
         for df in cached:
             df.unpersist()
     counts = [inserted.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("archive_inserted").alias("table_name"), "row_count")]
     for name in names:
-        written = spark.read.parquet(f"{output_dir.rstrip('/')}/{name}")
+        written = spark.read.schema(schemas[name]).parquet(f"{output_dir.rstrip('/')}/{name}")
         counts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
