@@ -21,7 +21,7 @@ from assistlog.operators.events import (
     trace_events,
     trace_turns,
 )
-from assistlog.schema import TRACE_LOG_MARKER, USER_EVENT_METHOD
+from assistlog.schema import REQUEST_EVENT, RESPONSE_EVENT, TRACE_LOG_MARKER, USER_EVENT_METHOD
 
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -159,7 +159,8 @@ _SPANS = """spans AS (
 turns AS (
   SELECT trace, max(agent_id) AS agent_id,
          max(timestamp) FILTER (WHERE event_name = 'gen_ai.user.message') AS req_ts,
-         max(timestamp) FILTER (WHERE event_name = 'gen_ai.choice') AS resp_ts
+         max(timestamp) FILTER (WHERE event_name = 'gen_ai.choice') AS resp_ts,
+         count(*) FILTER (WHERE event_name = 'gen_ai.user.message') AS requests
   FROM spans GROUP BY trace
 )"""
 
@@ -221,3 +222,39 @@ x AS (
 )
 SELECT day, user_id, agent_id, count(*) AS turns, {_sql.round_ratio('sum(ms)', 'count(ms) * 1000')} AS avg_latency_sec
 FROM x GROUP BY ALL"""
+
+
+def trace_completeness_daily(logs: DataFrame) -> DataFrame:
+    """Per day and agent: traces, complete ones, and the ways the others are broken (no
+    response, no request, a response stamped before its request, repeated requests).
+
+    The latency views silently leave broken traces out; this view says how many.  The day
+    is the request's, else the response's."""
+    spans = trace_events(logs)
+    event = F.col("event_name")
+    per_trace = spans.groupBy("trace").agg(
+        F.max("agent_id").alias("agent_id"),
+        F.max(F.when(event == REQUEST_EVENT, F.col("timestamp"))).alias("req_ts"),
+        F.max(F.when(event == RESPONSE_EVENT, F.col("timestamp"))).alias("resp_ts"),
+        F.count_if(event == REQUEST_EVENT).alias("requests"),
+    )
+    req, resp = F.col("req_ts"), F.col("resp_ts")
+    return per_trace.groupBy(utc_day(F.coalesce(req, resp)).alias("day"), "agent_id").agg(
+        F.count(F.lit(1)).alias("traces"),
+        F.count_if(req.isNotNull() & resp.isNotNull() & (resp >= req)).alias("complete"),
+        F.count_if(req.isNotNull() & resp.isNull()).alias("missing_response"),
+        F.count_if(req.isNull() & resp.isNotNull()).alias("missing_request"),
+        F.count_if(req.isNotNull() & resp.isNotNull() & (resp < req)).alias("response_before_request"),
+        F.count_if(F.col("requests") > 1).alias("repeated_requests"),
+    )
+
+
+TRACE_COMPLETENESS_DAILY_SQL = f"""WITH {_sql.ARCHIVED},
+{_FAMILY_SPANS}
+SELECT {_sql.day('coalesce(req_ts, resp_ts)')} AS day, agent_id, count(*) AS traces,
+       count(*) FILTER (WHERE req_ts IS NOT NULL AND resp_ts IS NOT NULL AND resp_ts >= req_ts) AS complete,
+       count(*) FILTER (WHERE req_ts IS NOT NULL AND resp_ts IS NULL) AS missing_response,
+       count(*) FILTER (WHERE req_ts IS NULL AND resp_ts IS NOT NULL) AS missing_request,
+       count(*) FILTER (WHERE req_ts IS NOT NULL AND resp_ts IS NOT NULL AND resp_ts < req_ts) AS response_before_request,
+       count(*) FILTER (WHERE requests > 1) AS repeated_requests
+FROM turns GROUP BY ALL"""

@@ -127,3 +127,28 @@ s AS (
 SELECT source, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS payload_chars,
        source IN ('activity', 'trace_request', 'trace_response', 'api_errors', 'guardrail_end_user') AS archived
 FROM s GROUP BY source"""
+
+
+def archive_volume_by_day(archive: DataFrame) -> DataFrame:
+    """Rows and payload characters per archived day and log source, to size partitions
+    and plan retention."""
+    size = F.coalesce(F.length("json_payload"), F.lit(0)) + F.coalesce(F.length("text_payload"), F.lit(0))
+    return (
+        archive.select("log_date", log_source_kind(archive).alias("source"), size.cast("long").alias("_chars"))
+        .groupBy("log_date", "source")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_chars").alias("payload_chars"))
+    )
+
+
+ARCHIVE_VOLUME_BY_DAY_SQL = f"""WITH {_sql.ARCHIVE_ALL},
+s AS (
+  SELECT log_date, CASE
+           WHEN suffix(log_name, 'gemini_enterprise_user_activity') THEN 'activity'
+           WHEN suffix(log_name, 'gen_ai.user.message') THEN 'trace_request'
+           WHEN suffix(log_name, 'gen_ai.choice') THEN 'trace_response'
+           WHEN suffix(log_name, 'api_errors') THEN 'api_errors'
+           ELSE 'guardrail_end_user' END AS source,
+         coalesce(length(json_payload), 0) + coalesce(length(text_payload), 0) AS chars
+  FROM archive_all
+)
+SELECT log_date, source, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS payload_chars FROM s GROUP BY ALL"""

@@ -291,3 +291,23 @@ SENTIMENT_DAILY_SQL = f"""WITH g AS (
 SELECT day, positive, neutral, negative, {_sql.pct('negative', 'n')} AS negative_pct FROM g"""
 
 CLASSIFIED_ROWS_RECENT_SQL = """SELECT day, count(*) AS classified_rows FROM content_topics GROUP BY day ORDER BY day DESC LIMIT 10"""
+
+
+def question_length_profile(candidates: DataFrame, max_chars: int = MAX_QUESTION_CHARS) -> DataFrame:
+    """How long questions are and how many the prompt limit cuts: questions, empty ones,
+    mean and greatest length in characters, and those longer than ``max_chars``."""
+    n = F.length("question_text")
+    return candidates.agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count_if(n == 0).alias("empty_questions"),
+        F.avg(n).alias("mean_chars"),
+        F.max(n).cast("long").alias("max_chars"),
+        F.count_if(n > max_chars).alias("over_limit"),
+    ).withColumn("over_limit_pct", pct("over_limit", "questions"))
+
+
+QUESTION_LENGTH_PROFILE_SQL = f"""WITH c AS ({CLASSIFICATION_CANDIDATES_SQL}),
+g AS (SELECT count(*) AS questions, count(*) FILTER (WHERE length(question_text) = 0) AS empty_questions,
+             avg(length(question_text)) AS mean_chars, CAST(max(length(question_text)) AS BIGINT) AS max_chars,
+             count(*) FILTER (WHERE length(question_text) > {MAX_QUESTION_CHARS}) AS over_limit FROM c)
+SELECT questions, empty_questions, mean_chars, max_chars, over_limit, {_sql.pct('over_limit', 'questions')} AS over_limit_pct FROM g"""

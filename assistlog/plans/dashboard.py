@@ -116,6 +116,9 @@ class Dashboard:
     def _response_latency_daily_exact(self):
         return agents.response_latency_daily_exact(self.turns)
 
+    def _trace_completeness_daily(self):
+        return agents.trace_completeness_daily(self.logs)
+
     def _user_agent_trace(self):
         return agents.user_agent_trace(self.logs)
 

@@ -110,3 +110,15 @@ def classification_prompts(spark: SparkSession, data_dir: str, params: ReportPar
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic, intent and sentiment parsed from recorded model replies."""
     return classify.parse_labels(LogTables(spark, data_dir).model_replies())
+
+
+def question_length_profile(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Question lengths and how many the prompt limit cuts."""
+    return classify.question_length_profile(classify.classification_candidates(_raw(spark, data_dir)), params.max_question_chars)
+
+
+def archive_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and payload size per archived day and log source."""
+    from assistlog.sources.archive import archive_rows
+
+    return audit.archive_volume_by_day(archive_rows(_raw(spark, data_dir)))

@@ -207,3 +207,8 @@ def search_questions(spark: SparkSession, data_dir: str, params: ReportParams =
 def filtered_user_questions(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """The drill-down under the report controls: the last days and one user."""
     return Dashboard.from_tables(spark, data_dir, params).view("filtered_user_questions")
+
+
+def trace_completeness_daily(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per day and agent: complete traces and how the others are broken."""
+    return Dashboard.from_tables(spark, data_dir, params).view("trace_completeness_daily")

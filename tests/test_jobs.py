@@ -4,7 +4,6 @@ Input rows are made up for the tests and written to a new folder per test."""
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import tempfile
 

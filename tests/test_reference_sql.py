@@ -14,6 +14,9 @@ from tests.conftest import data_dir, duck
 
 CASES = {
     "activity_events": (views.activity_events, events.ACTIVITY_EVENTS_SQL),
+    "trace_completeness_daily": (views.trace_completeness_daily, agents.TRACE_COMPLETENESS_DAILY_SQL),
+    "archive_volume_by_day": (raw.archive_volume_by_day, audit.ARCHIVE_VOLUME_BY_DAY_SQL),
+    "question_length_profile": (raw.question_length_profile, classify.QUESTION_LENGTH_PROFILE_SQL),
     "daily_queries": (views.daily_queries, usage.DAILY_QUERIES_SQL),
     "daily_queries_by_method": (views.daily_queries_by_method, usage.DAILY_QUERIES_BY_METHOD_SQL),
     "daily_agent_calls": (views.daily_agent_calls, usage.DAILY_AGENT_CALLS_SQL),
