@@ -12,6 +12,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def _wrapped(text: Column) -> Column:
+    """The text inside ``[...]``, parsed; see ``parse_json`` for why."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _single(w: Column) -> Column:
+    """True when the bracketed document ``w`` holds exactly one value."""
+    return F.try_variant_get(w, "$[1]", "variant").isNull()
+
+
+def _with_parsed(text: Column, read) -> Column:
+    """``read`` applied to the parsed document of ``text`` (NULL when it does not parse as
+    exactly one JSON value).  ``transform`` binds the parsed document to a lambda variable,
+    so reading several things from it parses the text once, not once per reference."""
+    def pick(w: Column) -> Column:
+        return F.when(_single(w), read(F.try_variant_get(w, "$[0]", "variant")))
+
+    return F.transform(F.array(_wrapped(text)), pick)[0]
+
+
 def parse_json(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; NULL when the text is not exactly one JSON value.
 
@@ -20,9 +40,7 @@ def parse_json(text: Column | str) -> Column:
     so only a complete, single JSON document parses.
     """
     text = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return _with_parsed(text, lambda v: v)
 
 
 def with_json(df: DataFrame, column: str, alias: str = "payload") -> DataFrame:
@@ -34,11 +52,10 @@ def with_json(df: DataFrame, column: str, alias: str = "payload") -> DataFrame:
     on generated columns stay above the generator, so here each payload is parsed once.
     Rows whose text is not exactly one JSON document get NULL, as in ``parse_json``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    wrapped = _wrapped(F.col(column))
 
     def unwrap(w: Column) -> Column:
-        single = F.try_variant_get(w, "$[1]", "variant").isNull()
-        return F.struct(F.when(single, F.try_variant_get(w, "$[0]", "variant")).alias(alias))
+        return F.struct(F.when(_single(w), F.try_variant_get(w, "$[0]", "variant")).alias(alias))
 
     # transform() binds the parsed document to ``w`` once, so it is not parsed twice.
     return df.select("*", F.inline(F.transform(F.array(wrapped), unwrap)))
@@ -70,4 +87,5 @@ def label_value(labels_json: Column | str, key: str) -> Column:
     """Scalar value of one key of a JSON label object whose keys contain ``.`` and ``/``."""
     labels_json = F.col(labels_json) if isinstance(labels_json, str) else labels_json
     quoted = key.replace("\\", "\\\\").replace("'", "\\'")
-    return json_scalar(parse_json(labels_json), f"$['{quoted}']")
+    # Parsed once per row even though the scalar test reads the value twice.
+    return _with_parsed(labels_json, lambda v: json_scalar(v, f"$['{quoted}']"))
