@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assistlog.operators import agents, classify, detail, grounding, reports, security, usage
+from assistlog.operators import agents, classify, detail, errors, grounding, reports, security, usage
 from assistlog.operators.events import ACTIVITY_COLUMNS, activity_rows, guardrail_checks as typed_checks
 from assistlog.operators.events import end_user_checks, trace_events, trace_turns as typed_turns
 from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
@@ -119,6 +119,9 @@ class Dashboard:
     def _trace_completeness_daily(self):
         return agents.trace_completeness_daily(self.logs)
 
+    def _api_error_daily(self):
+        return errors.api_error_daily(errors.api_error_events(self.logs))
+
     def _user_agent_trace(self):
         return agents.user_agent_trace(self.logs)
 

@@ -212,3 +212,7 @@ def filtered_user_questions(spark: SparkSession, data_dir: str, params: ReportPa
 def trace_completeness_daily(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Per day and agent: complete traces and how the others are broken."""
     return Dashboard.from_tables(spark, data_dir, params).view("trace_completeness_daily")
+
+def api_error_daily(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Data-store errors per day, store, error code and severity, with failing resources."""
+    return Dashboard.from_tables(spark, data_dir, params).view("api_error_daily")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from assistlog.operators import agents, classify, detail, grounding, kpi, reports, security, usage
+from assistlog.operators import agents, classify, detail, errors, grounding, kpi, reports, security, usage
 from assistlog.operators.events import activity_rows, guardrail_checks, trace_events, trace_turns
 from assistlog.sources.archive import (
     ArchiveStore,
@@ -437,3 +437,30 @@ def test_negative_share_with_and_without_unlabelled_rows(spark):
     daily = classify.sentiment_daily(topics)
     assert [r.negative_pct for r in daily.collect()] == [33.33]
     assert [r.negative_rate for r in reports.scorecard_negative_rate(daily).collect()] == [0.5]
+
+
+def test_api_errors_per_store_code_and_severity(spark):
+    store = {"data_store_id": "kb-1"}
+    err = lambda code, doc: {"error": {"code": code, "message": "import failed"}, "resourceName": doc}
+    rows = [
+        row(API_ERRORS, ts(3, 1), "a", err(3, "doc-1"), resource_labels=store, severity="ERROR"),
+        row(API_ERRORS, ts(3, 2), "b", err(3, "doc-1"), resource_labels=store, severity="ERROR"),
+        row(API_ERRORS, ts(3, 5), "c", err(3, "doc-2"), resource_labels=store, severity="ERROR"),
+        # A second copy of key "c": the archive keeps one.
+        row(API_ERRORS, ts(3, 5), "c", err(3, "doc-2"), resource_labels=store, severity="ERROR", received=ts(3, 6)),
+        row(API_ERRORS, ts(3, 7), "d", err(8, "doc-3"), resource_labels=store, severity="WARNING"),
+        # No resource labels, and an object where the code should be.
+        row(API_ERRORS, ts(4, 1), "e", {"error": {"code": {"n": 1}}}, severity="ERROR"),
+        row(OTHER, ts(3, 1), "f", err(3, "doc-9"), resource_labels=store, severity="ERROR"),
+    ]
+    logs = log_source(archive_rows(frame(spark, rows)), NOW)
+    got = errors.api_error_daily(errors.api_error_events(logs))
+    result = {
+        (r.day.day, r.data_store_id, r.error_code, r.severity): (r.errors, r.resources, r.first_error.hour, r.last_error.hour)
+        for r in got.collect()
+    }
+    assert result == {
+        (3, "kb-1", "3", "ERROR"): (3, 2, 1, 5),
+        (3, "kb-1", "8", "WARNING"): (1, 1, 7, 7),
+        (4, None, None, "ERROR"): (1, 0, 1, 1),
+    }

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from assistlog.operators import agents, audit, classify, detail, events, grounding, kpi, reports, security, usage
+from assistlog.operators import agents, audit, classify, detail, errors, events, grounding, kpi, reports, security, usage
 from assistlog.plans import archive, raw, views
 from assistlog.sources import archive as archive_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
@@ -15,6 +15,7 @@ from tests.conftest import data_dir, duck
 CASES = {
     "activity_events": (views.activity_events, events.ACTIVITY_EVENTS_SQL),
     "trace_completeness_daily": (views.trace_completeness_daily, agents.TRACE_COMPLETENESS_DAILY_SQL),
+    "api_error_daily": (views.api_error_daily, errors.API_ERROR_DAILY_SQL),
     "archive_volume_by_day": (raw.archive_volume_by_day, audit.ARCHIVE_VOLUME_BY_DAY_SQL),
     "question_length_profile": (raw.question_length_profile, classify.QUESTION_LENGTH_PROFILE_SQL),
     "daily_queries": (views.daily_queries, usage.DAILY_QUERIES_SQL),
