@@ -18,6 +18,7 @@ from assistlog.schema import (
     TRACE_RESPONSE_SUFFIX,
 )
 from assistlog.functions.json import label_value
+from assistlog.operators.events import latency_ms
 
 ARCHIVED_SOURCES = ["activity", "trace_request", "trace_response", "api_errors", "guardrail_end_user"]
 
@@ -92,6 +93,26 @@ def log_volume_audit(logs: DataFrame) -> DataFrame:
     )
 
 
+def receive_delay_audit(logs: DataFrame, lookback_hours: float = 3) -> DataFrame:
+    """How late log rows arrive, per log source: rows, rows received more than the archive
+    run's lookback after they were logged (a run that rescans only that far could miss
+    them), rows received before they were logged (clock skew), and the largest delay in
+    whole milliseconds.  Rows without both times count only in ``rows``."""
+    delay = latency_ms(F.col("timestamp"), F.col("receive_timestamp"))
+    bound = int(lookback_hours * 3_600_000)
+    return (
+        logs.select(log_source_kind(logs).alias("source"), delay.alias("_delay_ms"))
+        .groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("_delay_ms") > bound).alias("late_rows"),
+            F.count_if(F.col("_delay_ms") < 0).alias("received_before_logged"),
+            F.max("_delay_ms").alias("max_delay_ms"),
+        )
+        .withColumn("archived", F.col("source").isin(ARCHIVED_SOURCES))
+    )
+
+
 # -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
 
 _OTHERS = "severity, trace, span_id, labels, resource, json_payload, text_payload"
@@ -152,3 +173,23 @@ s AS (
   FROM archive_all
 )
 SELECT log_date, source, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS payload_chars FROM s GROUP BY ALL"""
+
+RECEIVE_DELAY_AUDIT_SQL = f"""WITH {_sql.RAW},
+s AS (
+  SELECT CASE
+           WHEN suffix(log_name, 'gemini_enterprise_user_activity') THEN 'activity'
+           WHEN suffix(log_name, 'gen_ai.user.message') THEN 'trace_request'
+           WHEN suffix(log_name, 'gen_ai.choice') THEN 'trace_response'
+           WHEN suffix(log_name, 'api_errors') THEN 'api_errors'
+           WHEN suffix(log_name, 'sanitize_operations') THEN
+             CASE WHEN coalesce(starts_with({_sql.scalar('lj', _sql.CLIENT.strip("'"))}, 'GEMINI_ENTERPRISE'), false) THEN 'guardrail_end_user'
+                  WHEN coalesce({_sql.scalar('lj', _sql.CLIENT.strip("'"))} = 'VERTEX_AI', false) THEN 'guardrail_self'
+                  ELSE 'guardrail_other' END
+           ELSE 'other' END AS source,
+         {_sql.latency_ms('timestamp', 'receive_timestamp')} AS delay_ms
+  FROM raw
+)
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE delay_ms > 10800000) AS late_rows,
+       count(*) FILTER (WHERE delay_ms < 0) AS received_before_logged, max(delay_ms) AS max_delay_ms,
+       source IN ('activity', 'trace_request', 'trace_response', 'api_errors', 'guardrail_end_user') AS archived
+FROM s GROUP BY source"""

@@ -91,6 +91,11 @@ def log_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.log_volume_audit(_raw(spark, data_dir))
 
 
+def receive_delay_audit(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per log source, how many rows arrive later than the archive run's lookback."""
+    return audit.receive_delay_audit(_raw(spark, data_dir), params.lookback_hours)
+
+
 def classification_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """User questions the labelling job may send to the model."""
     return classify.classification_candidates(_raw(spark, data_dir))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from assistlog.operators import agents, classify, detail, errors, grounding, kpi, reports, security, usage
+from assistlog.operators import agents, audit, classify, detail, errors, grounding, kpi, reports, security, usage
 from assistlog.operators.events import activity_rows, guardrail_checks, trace_events, trace_turns
 from assistlog.sources.archive import (
     ArchiveStore,
@@ -464,3 +464,17 @@ def test_api_errors_per_store_code_and_severity(spark):
         (3, "kb-1", "8", "WARNING"): (1, 1, 7, 7),
         (4, None, None, "ERROR"): (1, 0, 1, 1),
     }
+
+
+def test_receive_delay_counts_late_and_early_rows(spark):
+    rows = [
+        row(ACTIVITY, ts(3, 1), "a", activity("Search"), received=ts(3, 1, 0, 1)),
+        row(ACTIVITY, ts(3, 1), "b", activity("Search"), received=ts(3, 4, 0, 1)),
+        row(ACTIVITY, ts(3, 1), "c", activity("Search"), received=ts(3, 4)),
+        row(ACTIVITY, ts(3, 1), "d", activity("Search"), received=ts(3, 0, 59)),
+        row(OTHER, ts(3, 1), "e", None, received=ts(5, 1)),
+    ]
+    got = {r.source: r for r in audit.receive_delay_audit(frame(spark, rows), lookback_hours=3).collect()}
+    assert (got["activity"].rows, got["activity"].late_rows, got["activity"].received_before_logged) == (4, 1, 1)
+    assert got["activity"].max_delay_ms == 3 * 3_600_000 + 1000
+    assert (got["other"].late_rows, got["other"].max_delay_ms, got["other"].archived) == (1, 48 * 3_600_000, False)

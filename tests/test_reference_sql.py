@@ -16,6 +16,7 @@ CASES = {
     "activity_events": (views.activity_events, events.ACTIVITY_EVENTS_SQL),
     "trace_completeness_daily": (views.trace_completeness_daily, agents.TRACE_COMPLETENESS_DAILY_SQL),
     "api_error_daily": (views.api_error_daily, errors.API_ERROR_DAILY_SQL),
+    "receive_delay_audit": (raw.receive_delay_audit, audit.RECEIVE_DELAY_AUDIT_SQL),
     "archive_volume_by_day": (raw.archive_volume_by_day, audit.ARCHIVE_VOLUME_BY_DAY_SQL),
     "question_length_profile": (raw.question_length_profile, classify.QUESTION_LENGTH_PROFILE_SQL),
     "daily_queries": (views.daily_queries, usage.DAILY_QUERIES_SQL),
