@@ -89,3 +89,13 @@ def label_value(labels_json: Column | str, key: str) -> Column:
     quoted = key.replace("\\", "\\\\").replace("'", "\\'")
     # Parsed once per row even though the scalar test reads the value twice.
     return _with_parsed(labels_json, lambda v: json_scalar(v, f"$['{quoted}']"))
+
+
+def map_label(labels_json: Column | str, key: str, fn) -> Column:
+    """``fn`` applied to ``label_value(labels_json, key)``, parsing the labels once even when
+    ``fn`` uses the value several times (Spark does not share expressions that hold lambda
+    variables).  ``fn`` sees NULL for absent, non-scalar and unparseable values; the result
+    is NULL only for text holding more than one JSON document."""
+    labels_json = F.col(labels_json) if isinstance(labels_json, str) else labels_json
+    quoted = key.replace("\\", "\\\\").replace("'", "\\'")
+    return _with_parsed(labels_json, lambda v: fn(json_scalar(v, f"$['{quoted}']")))

@@ -17,7 +17,7 @@ from assistlog.schema import (
     TRACE_REQUEST_SUFFIX,
     TRACE_RESPONSE_SUFFIX,
 )
-from assistlog.functions.json import label_value
+from assistlog.functions.json import map_label
 from assistlog.operators.events import latency_ms
 
 ARCHIVED_SOURCES = ["activity", "trace_request", "trace_response", "api_errors", "guardrail_end_user"]
@@ -64,20 +64,24 @@ def duplicate_key_audit(logs: DataFrame) -> DataFrame:
     return stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
+def guardrail_client_kind(client: F.Column) -> F.Column:
+    """End-user client, the platform's own model traffic, or any other guardrail client."""
+    return (
+        F.when(F.coalesce(client.startswith(END_USER_CLIENT_PREFIX), F.lit(False)), "guardrail_end_user")
+        .when(F.coalesce(client == SELF_TRAFFIC_CLIENT, F.lit(False)), "guardrail_self")
+        .otherwise("guardrail_other")
+    )
+
+
 def log_source_kind(logs: DataFrame) -> F.Column:
     name = F.col("log_name")
-    client = label_value("labels", CLIENT_LABEL_KEY)
+    guardrail = map_label("labels", CLIENT_LABEL_KEY, guardrail_client_kind)
     return (
         F.when(name.endswith(ACTIVITY_SUFFIX), "activity")
         .when(name.endswith(TRACE_REQUEST_SUFFIX), "trace_request")
         .when(name.endswith(TRACE_RESPONSE_SUFFIX), "trace_response")
         .when(name.endswith(API_ERRORS_SUFFIX), "api_errors")
-        .when(
-            name.endswith(GUARDRAIL_SUFFIX),
-            F.when(F.coalesce(client.startswith(END_USER_CLIENT_PREFIX), F.lit(False)), "guardrail_end_user")
-            .when(F.coalesce(client == SELF_TRAFFIC_CLIENT, F.lit(False)), "guardrail_self")
-            .otherwise("guardrail_other"),
-        )
+        .when(name.endswith(GUARDRAIL_SUFFIX), F.coalesce(guardrail, F.lit("guardrail_other")))
         .otherwise("other")
     )
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from assistlog.functions.json import label_value
+from assistlog.functions.json import label_value, map_label
 
 KEY = "modelarmor.googleapis.com/client_name"
 
@@ -57,6 +57,13 @@ def expected(text: str | None, key: str) -> str | None:
 def test_label_value_matches_python(spark, batch):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, labels string")
-    got = {r.i: (r.client, r.other) for r in df.select("i", label_value("labels", KEY).alias("client"), label_value("labels", "a.b").alias("other")).collect()}
+    reads = df.select(
+        "i",
+        label_value("labels", KEY).alias("client"),
+        label_value("labels", "a.b").alias("other"),
+        map_label("labels", KEY, lambda c: F.concat(c, F.lit("|"), c)).alias("twice"),
+    )
+    got = {r.i: (r.client, r.other, r.twice) for r in reads.collect()}
     for i, text in enumerate(batch):
-        assert got[i] == (expected(text, KEY), expected(text, "a.b")), text
+        client = expected(text, KEY)
+        assert got[i] == (client, expected(text, "a.b"), None if client is None else f"{client}|{client}"), text

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assistlog.operators import security
-from assistlog.plans import views
+from assistlog.plans import raw, views
 from assistlog.sources import ArchiveStore, LogTables
 from assistlog.sources.archive import allow_list
 from tests.conftest import data_dir
@@ -83,3 +83,9 @@ def test_allow_list_parses_labels_once(spark):
     # The scan line repeats the predicate as its data filters; count the Filter node only.
     filters = [line for line in plan(allow_list(logs)).splitlines() if line.lstrip("+- *()0123456789").startswith("Filter")]
     assert len(filters) == 1 and filters[0].count("parseJson") == 1
+
+
+def test_source_kinds_parse_labels_once(spark):
+    text = plan(raw.log_volume_audit(spark, data_dir("sf0.01")))
+    projects = [line for line in text.splitlines() if "parseJson" in line and "FileScan" not in line]
+    assert projects and all(line.count("parseJson") == 1 for line in projects)
