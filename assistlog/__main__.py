@@ -56,7 +56,7 @@ def _params(args) -> ReportParams:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="assistlog")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="Spark master (default: the one the launcher sets)")
     parser.add_argument("--checkpoint", default=None)
     parser.add_argument("--now", default=None, help="reporting clock, ISO 8601 (default: current time)")
     sub = parser.add_subparsers(dest="command", required=True)

@@ -17,9 +17,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "assistlog", **conf: str) -> SparkSession:
-    """A session with the recommended settings; ``conf`` entries override them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "assistlog", **conf: str) -> SparkSession:
+    """A session with the recommended settings; ``conf`` entries override them.  With
+    ``master=None`` the master is left to the launcher (``spark-submit`` on a cluster)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
