@@ -478,3 +478,20 @@ def test_receive_delay_counts_late_and_early_rows(spark):
     assert (got["activity"].rows, got["activity"].late_rows, got["activity"].received_before_logged) == (4, 1, 1)
     assert got["activity"].max_delay_ms == 3 * 3_600_000 + 1000
     assert (got["other"].late_rows, got["other"].max_delay_ms, got["other"].archived) == (1, 48 * 3_600_000, False)
+
+
+def test_guardrail_source_kinds(spark):
+    two_documents = '{"modelarmor.googleapis.com/client_name": "GEMINI_ENTERPRISE"} {}'
+    rows = [
+        row(GUARD, ts(3, 1), "a", guard(), labels=client("GEMINI_ENTERPRISE_WEB")),
+        row(GUARD, ts(3, 2), "b", guard(), labels=client("VERTEX_AI")),
+        row(GUARD, ts(3, 3), "c", guard(), labels=client("SOMETHING_ELSE")),
+        row(GUARD, ts(3, 4), "d", guard()),
+        row(GUARD, ts(3, 5), "e", guard(), labels={"modelarmor.googleapis.com/client_name": {"nested": "GEMINI_ENTERPRISE"}}),
+        row(OTHER, ts(3, 6), "f", None),
+    ]
+    df = frame(spark, rows)
+    # Labels text with two documents does not parse as one and counts as another client.
+    df = df.unionByName(frame(spark, [row(GUARD, ts(3, 7), "g", guard())]).withColumn("labels", F.lit(two_documents)))
+    got = {r.source: r.rows for r in audit.log_volume_audit(df).collect()}
+    assert got == {"guardrail_end_user": 1, "guardrail_self": 1, "guardrail_other": 4, "other": 1}
