@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assistlog.llm.words import SPACE, UPPER_TO_LOWER, text_bytes, text_slices
 from assistlog.llm.working import saved, small
@@ -100,8 +101,7 @@ def _measure(grams: np.ndarray, differences: np.ndarray) -> Callable[[Batches],
             filled = lengths > 0
             if filled.any():
                 best[filled] = np.maximum.reduceat(words, np.searchsorted(edges, at[:-1][filled]))
-            out = {name: part[name] for name in part.schema.names if name != "text"}
-            yield pa.record_batch(out | {"mean": mean, "word": np.maximum(best, 0)})
+            yield part.append_column("mean", pa.array(mean)).append_column("word", pa.array(np.maximum(best, 0)))
 
     return run
 
@@ -126,7 +126,7 @@ def _curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``id_col``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on).
+    """``docs`` with ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on); columns of these names are replaced.
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; null is no label).  Documents whose crc32 of the id as text is
     divisible by five are held out of all learning.  Counts take every other labelled document but those with remainder 4, of which up
@@ -144,16 +144,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     model = model.sort_values("gram")
     measure = _measure(model["gram"].to_numpy(np.int64), model["difference"].to_numpy(float))
 
-    curve = learned.where("fold = 4").select("id", "text", "toxic").mapInArrow(measure, "id long, toxic int, mean double, word double")
-    fitted = curve.orderBy(F.xxhash64("id"), "id").limit(CURVE_ROWS).toPandas()
+    curve = learned.where("fold = 4").select("id", "text", "toxic").mapInArrow(measure, "id long, text string, toxic int, mean double, word double")
+    fitted = curve.drop("text").orderBy(F.xxhash64("id"), "id").limit(CURVE_ROWS).toPandas()
     weights = _curve(_features(fitted["mean"], fitted["word"]), fitted["toxic"].to_numpy(float))
 
     power = F.lit(float(weights[0])) + float(100 * weights[1]) * F.col("mean") + float(weights[2]) * F.col("word")
-    measured = texts.mapInArrow(measure, "id long, mean double, word double").withColumn("score", 1 / (1 + F.exp(-power)))
+    kept = [c for c in docs.columns if c not in ("held_out", "score", "predicted")]
+    rows = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).alias("text"))
+    schema = T.StructType([*rows.schema, T.StructField("mean", T.DoubleType()), T.StructField("word", T.DoubleType())])
+    measured = rows.mapInArrow(measure, schema).withColumn("score", 1 / (1 + F.exp(-power))).withColumn("id", F.col("row")[id_col])
+    out = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept]
     held_out = F.coalesce(fold == 0, F.lit(False))
-    return measured.select(F.col("id").alias(id_col), held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return measured.select(*out, held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
-    return score_toxicity(*(spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels")))
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    return score_toxicity(docs.select("doc_id", "text"), labels).drop("text")
