@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+END = "end of document"
+
+
 def _wrapped(text: Column) -> Column:
-    """The text inside ``[...]``, parsed; see ``parse_json`` for why."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """The text and an end mark as the elements of an array, parsed; see ``parse_json`` for why."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
 
 
 def _single(w: Column) -> Column:
-    """True when the bracketed document ``w`` holds exactly one value."""
-    return F.try_variant_get(w, "$[1]", "variant").isNull()
+    """True when the array ``w`` holds exactly one value before the end mark."""
+    return F.try_variant_get(w, "$[1]", "string") == END
 
 
 def _with_parsed(text: Column, read) -> Column:
@@ -35,9 +38,9 @@ def _with_parsed(text: Column, read) -> Column:
 def parse_json(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; NULL when the text is not exactly one JSON value.
 
-    ``try_parse_json`` stops after the first value and ignores trailing text.  Wrapping the
-    text in brackets makes any trailing text a syntax error (or a second array element),
-    so only a complete, single JSON document parses.
+    ``try_parse_json`` stops after the first value and ignores trailing text.  As an array
+    element before an end mark, trailing text is a syntax error or pushes the mark away, and
+    a stray closing bracket cuts it off, so only a complete, single JSON document parses.
     """
     text = F.col(text) if isinstance(text, str) else text
     return _with_parsed(text, lambda v: v)

@@ -73,10 +73,9 @@ def unclassified(candidates: DataFrame, topics: DataFrame) -> DataFrame:
 
 def label_candidates(raw: DataFrame, topics: DataFrame) -> DataFrame:
     """Questions of a labelling run: one row per log key (the first received copy), minus
-    questions already labelled."""
-    return unclassified(dedup_logs(candidate_rows(raw), LOG_KEY), topics).select(
-        "timestamp", "day", "question_text"
-    )
+    questions already labelled.  Those go first; the timestamp is part of the key, so no copy
+    of another question is lost, and only new questions are shuffled by key."""
+    return dedup_logs(unclassified(candidate_rows(raw), topics), LOG_KEY).select("timestamp", "day", "question_text")
 
 
 def build_prompts(candidates: DataFrame, max_chars: int = MAX_QUESTION_CHARS, instruction: str = INSTRUCTION) -> DataFrame:
@@ -100,9 +99,10 @@ class TextModel(Protocol):
 class PandasModel:
     """A Python callable ``fn(prompts, **options) -> replies`` run on executors.
 
-    Each task streams Arrow batches of prompts through ``fn``; a failed batch is retried up
-    to ``retries`` times and then gives NULL replies for its rows.  ``partitions`` spreads the
-    calls over that many tasks so a slow endpoint is called concurrently."""
+    Each task streams Arrow batches of prompts through ``fn``.  A batch that fails is sent again
+    prompt by prompt, each up to ``retries`` times, so one bad prompt loses only its own reply.
+    Prompts are spread over one task for every ``prompts_per_task``, or over ``partitions``
+    tasks, so a slow endpoint is called concurrently however few bytes the prompts hold."""
 
     def __init__(
         self,
@@ -110,12 +110,14 @@ class PandasModel:
         batch_size: int = 32,
         retries: int = 2,
         partitions: int | None = None,
+        prompts_per_task: int = 500,
         **options,
     ):
         self.fn = fn
         self.batch_size = batch_size
         self.retries = retries
         self.partitions = partitions
+        self.prompts_per_task = prompts_per_task
         self.options = options
         self.calls = None
 
@@ -125,24 +127,32 @@ class PandasModel:
         self.calls = calls = prompts.sparkSession.sparkContext.accumulator(0)
         schema = T.StructType(prompts.schema.fields + [T.StructField("reply", T.StringType())])
 
+        def ask(texts: list[str]) -> list[str | None] | None:
+            calls.add(len(texts))
+            try:
+                replies = list(fn(texts, **options))
+            except Exception:
+                return None
+            return replies if len(replies) == len(texts) else None
+
+        def ask_alone(text: str) -> str | None:
+            for _ in range(retries):
+                replies = ask([text])
+                if replies is not None:
+                    return replies[0]
+            return None
+
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for start in range(0, len(batch), batch_size):
                     chunk = batch.iloc[start : start + batch_size].copy()
                     texts = chunk[prompt_column].tolist()
-                    calls.add(len(texts))
-                    replies: list[str | None] = [None] * len(texts)
-                    for _ in range(retries + 1):
-                        try:
-                            replies = list(fn(texts, **options))
-                            break
-                        except Exception:
-                            replies = [None] * len(texts)
-                    chunk["reply"] = replies
+                    replies = ask(texts)
+                    chunk["reply"] = [ask_alone(text) for text in texts] if replies is None else replies
                     yield chunk
 
-        source = prompts if self.partitions is None else prompts.repartition(self.partitions)
-        return source.mapInPandas(call, schema)
+        partitions = self.partitions or max(1, -(-prompts.count() // self.prompts_per_task))
+        return prompts.repartition(partitions).mapInPandas(call, schema)
 
 
 class RecordedModel:
@@ -167,7 +177,7 @@ def generate_text(prompts: DataFrame, model: TextModel) -> DataFrame:
 
 # -- parsing -----------------------------------------------------------------------------------
 
-_LEADING_FENCE = r"\A\s*```(?:[jJ][sS][oO][nN])?"
+_LEADING_FENCE = r"(?i)\A\s*```(?:json)?"
 _TRAILING_FENCE = r"```\s*\z"
 
 

@@ -14,9 +14,9 @@ def publish_views(spark: SparkSession, dashboard: Dashboard, prefix: str = PREFI
     """Registers every dashboard view, the label views and the two log sources as
     temporary views named ``<prefix><name>``.  Safe to repeat: views are replaced."""
     names = []
-    dashboard.logs.createOrReplaceTempView(f"{prefix}logs_source")
-    dashboard.archived.createOrReplaceTempView(f"{prefix}logs_source_all")
-    names += [f"{prefix}logs_source", f"{prefix}logs_source_all"]
+    dashboard.logs.createOrReplaceTempView(f"{prefix}log_source")
+    dashboard.archived.createOrReplaceTempView(f"{prefix}log_source_all")
+    names += [f"{prefix}log_source", f"{prefix}log_source_all"]
     view_names = VIEW_NAMES + (LABEL_VIEW_NAMES if dashboard.topics is not None else [])
     for name in view_names:
         dashboard.view(name).createOrReplaceTempView(f"{prefix}{name}")

@@ -28,8 +28,8 @@ from assistlog.sources.store import TableStore
 class LabelStore(TableStore):
     """The label table: ``timestamp, day, topic, intent, sentiment``, append-only."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, **options)
 
     def init(self) -> None:
         self.create(TOPICS_SCHEMA)

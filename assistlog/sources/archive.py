@@ -35,6 +35,7 @@ from assistlog.schema import (
 from assistlog.sources.logs import with_declared_types
 from assistlog.sources.store import TableBusy, TableStore, conform
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows with a NULL partition value
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 ARCHIVED_SUFFIXES = [ACTIVITY_SUFFIX, TRACE_REQUEST_SUFFIX, TRACE_RESPONSE_SUFFIX, API_ERRORS_SUFFIX]
 
@@ -97,8 +98,11 @@ def archive_rows(logs: DataFrame) -> DataFrame:
     return with_log_date(dedup_logs(allow_list(logs)))
 
 
-def since(logs: DataFrame, bound_micros: int) -> DataFrame:
-    """Rows with ``timestamp >= bound``; on a dated table the partition filter prunes days."""
+def since(logs: DataFrame, bound_micros: int | None) -> DataFrame:
+    """Rows with ``timestamp >= bound``, all rows without a bound; on a dated table the
+    partition filter prunes days."""
+    if bound_micros is None:
+        return logs
     cond = F.col("timestamp") >= ts_literal(bound_micros)
     if PARTITION_COLUMN in logs.columns:
         bound_day = dt.date(1970, 1, 1) + dt.timedelta(microseconds=bound_micros)
@@ -123,7 +127,7 @@ def lookback_rows(logs: DataFrame, watermark_micros: int, lookback_hours: float
     return since(logs, watermark_micros - int(lookback_hours * 3_600_000_000))
 
 
-def new_rows(candidates: DataFrame, archive: DataFrame, bound_micros: int) -> DataFrame:
+def new_rows(candidates: DataFrame, archive: DataFrame, bound_micros: int | None = None) -> DataFrame:
     """Candidates whose key matches no archived row at or after the bound (NULL-safe)."""
     keys = since(archive, bound_micros).select(*[F.col(k).alias(f"_a_{k}") for k in LOG_KEY])
     cond = None
@@ -156,8 +160,8 @@ class ArchiveStore(TableStore):
     time.  Besides the ``TableStore`` files, ``_pending_bound.json`` records the lookback
     bound of a run that has not finished."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, partition_by=PARTITION_COLUMN, cluster_by=("log_name", "timestamp"))
+    def __init__(self, spark: SparkSession, path: str, **options):
+        super().__init__(spark, path, partition_by=PARTITION_COLUMN, cluster_by=("log_name", "timestamp"), **options)
 
     @property
     def _bound_file(self) -> str:
@@ -172,23 +176,32 @@ class ArchiveStore(TableStore):
         )
         self.create(schema)
 
-    def watermark(self, now: dt.datetime) -> int:
-        """Latest stored timestamp capped at ``now``; only the newest day is scanned."""
-        days = [dt.date.fromisoformat(v) for v in self.partition_values()]
+    def watermark(self, now: dt.datetime) -> int | None:
+        """Latest stored timestamp capped at ``now``, None for an archive without dated rows;
+        only the newest day is scanned."""
+        days = [dt.date.fromisoformat(v) for v in self.partition_values() if v != NO_DATE]
         if not days:
-            return 0
+            return None
         newest = self.read().where(F.col(PARTITION_COLUMN) == F.lit(max(days)))
         return archive_watermark(newest, now)
 
-    def pending_bound(self) -> int | None:
+    def pending_bound(self) -> tuple[int | None] | None:
+        """The bound of an unfinished run, in a tuple because a first run has the bound None."""
         if not self.files.exists(self._bound_file):
             return None
-        return int(json.loads(self.files.read(self._bound_file))["bound_micros"])
+        return (json.loads(self.files.read(self._bound_file))["bound_micros"],)
+
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days that occur in ``rows``; no other partition is read."""
+        days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+        day = F.col(PARTITION_COLUMN)
+        return self.read().where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
 
     def merge(self, logs: DataFrame, now: dt.datetime, lookback_hours: float = 3) -> DataFrame:
         """One archive run; returns the inserted rows.
 
-        The bound is fixed before anything is written and recorded; a run that fails after
+        A first run stores every allow-listed row, whatever its date.  Columns that the archive
+        lacks are added to it.  The bound is fixed before anything is written and recorded; a run that fails after
         that leaves the record behind and the next run reuses its bound, so rows of a partial
         append are matched and the rest inserted.  The inserted rows are checkpointed once,
         so the append and the returned frame see the same rows and the raw logs are not
@@ -197,10 +210,14 @@ class ArchiveStore(TableStore):
         self.init(logs)
         token = self.lock()
         try:
-            bound = self.pending_bound()
-            if bound is None:
-                bound = self.watermark(now) - int(lookback_hours * 3_600_000_000)
+            self.widen(logs.schema)
+            pending = self.pending_bound()
+            if pending is None:
+                watermark = self.watermark(now)
+                bound = None if watermark is None else watermark - int(lookback_hours * 3_600_000_000)
                 self.files.write(self._bound_file, json.dumps({"bound_micros": bound}))
+            else:
+                bound = pending[0]
             candidates = archive_rows(since(logs, bound))
             inserted = conform(new_rows(candidates, self.read(), bound), self.schema())
             inserted = inserted.checkpoint(eager=True)
@@ -211,8 +228,6 @@ class ArchiveStore(TableStore):
             self.unlock(token)
 
 
-
-
 ArchiveBusy = TableBusy
 
 __all__ = [

@@ -73,6 +73,13 @@ class FileStore:
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), False)
 
+    def holds_data(self, path: str) -> bool:
+        """True when a folder has a file that readers don't skip (names without a leading ``_`` or ``.``)."""
+        return self.exists(path) and any(
+            status.isFile() and str(status.getPath().getName())[0] not in "._"
+            for status in self._fs.listStatus(self._path(path))
+        )
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

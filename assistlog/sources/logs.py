@@ -33,6 +33,12 @@ def parquet_schema(spark: SparkSession, path: str) -> T.StructType:
     return schema
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects with a repeated key keep its last value; by default Spark fails to parse them,
+    and such a payload would read as NULL."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_logs(
     spark: SparkSession,
     path: str,
@@ -45,6 +51,7 @@ def read_logs(
     passes through unchanged.  JSON lines are read with the declared schema only, so no
     inference pass scans the data.
     """
+    keep_last_of_repeated_keys(spark)
     if format == "parquet":
         found = parquet_schema(spark, path)
         return spark.read.schema(with_declared_types(schema, found)).parquet(path)
@@ -61,8 +68,7 @@ class LogTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Payloads with a repeated key keep the last value instead of failing to parse.
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        keep_last_of_repeated_keys(spark)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"

@@ -20,7 +20,7 @@ from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
 from assistlog.schema import LOG_SCHEMA
 from assistlog.sources.archive import ArchiveStore, archive_rows, new_rows
 from assistlog.sources.files import FileStore
-from assistlog.sources.logs import parquet_schema, with_declared_types
+from assistlog.sources.logs import keep_last_of_repeated_keys, parquet_schema, with_declared_types
 from assistlog.sources.store import conform
 
 
@@ -35,6 +35,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet log files under ``path`` as a stream, with the declared envelope schema
     (plus any further column of the existing files)."""
+    keep_last_of_repeated_keys(spark)
     found = parquet_schema(spark, path)
     reader = spark.readStream.schema(with_declared_types(LOG_SCHEMA, found))
     if max_files_per_trigger is not None:
@@ -53,22 +54,18 @@ def _start(stream: DataFrame, body, checkpoint: str, trigger: dict | None, name:
 def archive_batch(spark: SparkSession, archive_path: str, batch: DataFrame) -> None:
     """Archive one batch: allow-list, one row per key, insert keys the archive lacks.
 
-    The anti-join is bounded by the batch's own time range, so the archive scan prunes to
-    the days the batch touches and rows of any lateness are still inserted."""
+    Only the archive's days that occur in the batch are read, so rows of any lateness are
+    inserted and one very late row costs one more day."""
     store = ArchiveStore(spark, archive_path)
     store.init(batch)
     rows = archive_rows(batch).persist()
+    token = store.lock()
     try:
-        span = rows.agg(F.min(F.unix_micros("timestamp")).alias("lo")).first()
-        if span is None or span["lo"] is None:
-            return
-        token = store.lock()
-        try:
-            fresh = new_rows(rows, store.read(), int(span["lo"]))
-            store.append(conform(fresh, store.schema()))
-        finally:
-            store.unlock(token)
+        store.widen(batch.schema)
+        fresh = new_rows(rows, store.on_days_of(rows))
+        store.append(conform(fresh, store.schema()))
     finally:
+        store.unlock(token)
         rows.unpersist()
 
 

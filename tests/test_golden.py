@@ -18,6 +18,7 @@ from assistlog.sources.archive import (
     log_source,
     to_micros,
 )
+from assistlog.sources.logs import LogTables, read_logs
 from tests.builders import (
     ACTIVITY,
     API_ERRORS,
@@ -131,7 +132,7 @@ def test_rerun_after_failed_append_reuses_bound(spark):
 
 
 def test_one_writer_at_a_time(spark):
-    store = ArchiveStore(spark, new_dir() + "/archive")
+    store = ArchiveStore(spark, new_dir() + "/archive", lease_sec=2)
     store.init(frame(spark, []))
     token = store.lock()
     with pytest.raises(RuntimeError):
@@ -140,6 +141,42 @@ def test_one_writer_at_a_time(spark):
     store.unlock(store.lock())
 
 
+def test_run_after_a_killed_one(spark):
+    store = ArchiveStore(spark, new_dir() + "/archive", lease_sec=1)
+    rows = frame(spark, [row(ACTIVITY, ts(2, 12), "a"), row(ACTIVITY, ts(2, 13), "b")])
+    store.merge(rows.where("insert_id = 'a'"), NOW)
+    # What a killed run leaves: its lock, its bound and part of its rows.
+    store.files.create_new(store.files.child("_writer.lock"), "dead")
+    store.files.write(store.files.child("_pending_bound.json"), '{"bound_micros": %d}' % to_micros(ts(2, 9)))
+    assert [r.insert_id for r in store.merge(rows, NOW).collect()] == ["b"]
+    assert store.merge(rows, NOW).count() == 0
+
+
+def test_column_added_after_creation_is_stored(spark):
+    store = ArchiveStore(spark, new_dir() + "/archive")
+    store.merge(frame(spark, [row(ACTIVITY, ts(2, 12), "a")]), NOW)
+    store.merge(frame(spark, [row(ACTIVITY, ts(2, 13), "b")]).withColumn("region", F.lit("eu")), NOW)
+    assert {r.insert_id: r.region for r in store.read().collect()} == {"a": None, "b": "eu"}
+
+
+def test_first_run_keeps_rows_of_any_date(spark):
+    old = dt.datetime(1950, 1, 1, tzinfo=dt.timezone.utc)
+    logs = frame(spark, [row(ACTIVITY, old, "old"), row(ACTIVITY, None, "undated", received=ts(2)), row(ACTIVITY, ts(2), "new")])
+    store = ArchiveStore(spark, new_dir() + "/archive")
+    assert store.merge(logs, NOW).count() == 3
+    assert store.merge(logs, NOW).count() == 0
+    assert store.read().count() == 3
+
+
+def test_repeated_json_keys_read_alike_everywhere(spark):
+    folder = new_dir()
+    payload = '{"userIamPrincipal": "first", "userIamPrincipal": "last"}'
+    frame(spark, [row(ACTIVITY, ts(2), "a", payload)]).write.parquet(f"{folder}/assistant_logs.parquet")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    for read in (lambda: read_logs(spark, f"{folder}/assistant_logs.parquet"), lambda: LogTables(spark, folder).raw_logs()):
+        assert [r.user_id for r in activity_rows(read()).collect()] == ["last"]
+
+
 def test_window_bound_is_an_instant(spark):
     edge = NOW - dt.timedelta(days=90)
     logs = archive_rows(frame(spark, [row(ACTIVITY, edge, "in"), row(ACTIVITY, edge - dt.timedelta(microseconds=1), "out")]))

@@ -67,6 +67,16 @@ def test_failed_calls_are_retried_by_the_next_run(spark):
     assert first + second == 6 and second == 1
 
 
+def test_one_bad_prompt_loses_only_its_own_label(spark):
+    def picky(prompts, **options):
+        if any("question 3" in p for p in prompts):
+            raise ValueError("refused")
+        return fixed_model(prompts)
+
+    path = new_dir() + "/topics"
+    assert classify_merge(spark, frame(spark, question_rows()), path, PandasModel(picky), PARAMS).count() == 5
+
+
 def _write_batches(spark, rows, folder, parts):
     for i, chunk in enumerate(parts):
         frame(spark, [rows[j] for j in chunk]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={i}")

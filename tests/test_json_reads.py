@@ -28,6 +28,7 @@ values = st.recursive(scalars, lambda inner: st.one_of(st.lists(inner, max_size=
 objects = st.dictionaries(st.sampled_from([KEY, "other", "a.b", "x/y"]), values, max_size=4)
 texts = st.one_of(
     objects.map(json.dumps),
+    objects.map(lambda o: json.dumps(o) + "]"),  # a stray closing bracket
     objects.map(lambda o: json.dumps(o) + " trailing"),  # trailing text: not one document
     objects.map(lambda o: json.dumps(o)[:-1]),  # cut short: does not parse
     values.map(json.dumps),  # a document that is not an object
