@@ -2,7 +2,7 @@
 
 Prose is full of common words, while menus, tables and lists hold few.  Each content word that
 follows a common word starts a chain of three content words; the set of chains is the document's
-signature.  It survives changes around the prose and falls apart only where the prose changes.
+signature.  So does one content word in eight, chosen by its hash, so that lists aren't left without chains.  It survives changes around the prose and falls apart only where the prose changes.
 Signatures are compared by their Jaccard likeness, which their lengths alone bound: those of distant
 length classes are not compared at all.  Everything is built-in Spark functions.
 """
@@ -23,6 +23,7 @@ COMMON_WORDS = (
     "al como con del el era es esta las lo los más no para pero por se su y"
 ).split()
 CHAIN = 3
+OTHER_SPOTS = 8
 LEAST_LIKENESS = 0.05
 RANGE_ROWS = 100
 MOST_RANGES_LOG2 = 16
@@ -36,14 +37,15 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def spot_signature(text: Column) -> Column:
     """The sorted distinct chains of a text as 32-bit hashes.
 
-    Without a common word every content word starts a chain; a text without content words is one chain of
+    Where nothing starts a chain, as in very short texts, every content word does; a text without content words is one chain of
     its own.  Null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
     def tagged(ws: Column) -> Column:
-        pairs = F.transform(ws, lambda w, i: F.struct(w.alias("word"), F.get(ws, i - 1).isin(COMMON_WORDS).alias("spot")))
+        spot = lambda w, i: F.get(ws, i - 1).isin(COMMON_WORDS) | (F.pmod(F.hash(w), F.lit(OTHER_SPOTS)) == 0)
+        pairs = F.transform(ws, lambda w, i: F.struct(w.alias("word"), spot(w, i).alias("spot")))
         return F.filter(pairs, lambda x: (x["word"] != "") & ~x["word"].isin(COMMON_WORDS))
 
     def chains(t: Column) -> Column:
