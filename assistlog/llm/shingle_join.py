@@ -8,9 +8,10 @@ verify, given how often its shingles occur.  A document with more than ``d`` shi
 nowhere else has no partner and costs nothing further.
 
 Counting every shingle would shuffle the whole text, so the order counts only those with a hash below
-a fixed limit; the others follow, by hash.  Documents with equal sets are joined once.  Within a
-large group of near copies, a few links per document connect the group first; only shingles still
-shared by different groups are then paired up, so a group never yields all its pairs.
+a fixed limit; the others follow, by hash.  Documents with equal sets are joined once.  Large groups of near copies
+don't yield all their pairs.  Where many documents share their prefixes' shingles, all their shingles are counted, and each is first
+compared with a few pivots, documents without rare shingles, which connects most of a group.  Two of the others can share a rare
+shingle only if its short list names both; without that each lacks all of the other's, which rules out most remaining pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from assistlog.llm.working import only_ids, saved
 
 MOST_MATCHES = 8
 VERIFY_COST = 50
-CHAIN_ROWS = 5_000
+PIVOTS = 2
+CROWD = 1_000
+RARE = 10
 HASHES = 1 << 63
 
 Batches = Iterable[pa.RecordBatch]
@@ -84,7 +87,7 @@ def _prefixes(percent: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
                 most = min(MOST_MATCHES, row["size"] - lacking, len(order) + unique - lacking)
                 at, matches = min((costs[lacking + m - unique - 1] * (1 + VERIFY_COST / m), m) for m in range(1, most + 1))
                 for _, shingle in order[: lacking + matches - unique]:
-                    for name, value in (("id", row["id"]), ("size", row["size"]), ("matches", matches), ("shingle", shingle)):
+                    for name, value in zip(out, (row["id"], row["size"], matches, shingle)):
                         out[name].append(value)
             yield pa.record_batch({k: pa.array(v, pa.int64()) for k, v in out.items()})
 
@@ -112,33 +115,69 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(_linked(words, percent), "a long, b long")
 
 
-def _neighbours(prefixes: DataFrame) -> DataFrame:
-    """Pairs that connect groups: along the two lowest shingles of each document, documents in random order."""
-    lowest = prefixes.withColumn("rank", F.row_number().over(W.partitionBy("id").orderBy("shingle"))).where("rank <= 2")
-    lists = lowest.groupBy("shingle").count().where("count > 1")
-    places = F.pmod(F.xxhash64("id", "shingle"), F.ceil(F.col("count") / CHAIN_ROWS))
-    order = W.partitionBy("shingle", "place").orderBy(F.xxhash64("shingle", "id"), "id")
-    near = lowest.join(lists, "shingle").withColumn("place", places).select("id", F.lag("id").over(order).alias("other"))
-    return near.where("other <> id").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+def _all_shingles(words: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = _sets(part["text"], words)
+            ids = part["id"].take(pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets])))
+            yield pa.record_batch({"id": ids, "shingle": pa.array(np.concatenate(sets).view(np.int64))})
+
+    return run
+
+
+def _rare_shingles(prefixes: DataFrame, texts: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """The rare shingles of the documents in crowded lists, counted over their whole sets, and how many each document has."""
+    lists = prefixes.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = prefixes.join(lists, "shingle").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") > CROWD).select("id")
+    crowded = saved(crowded, "crowded")
+    held = only_ids(texts, crowded, "id").mapInArrow(_all_shingles(words), "id long, shingle long").distinct()
+    held = saved(held, "crowded-shingles")
+    rare = saved(held.join(held.groupBy("shingle").count().where(F.col("count") <= RARE), "shingle"), "rare")
+    counts = crowded.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left").select("id", F.coalesce("rare", F.lit(0)).alias("rare"))
+    return rare, saved(counts, "rare-counts")
 
 
-def _across(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share enough of their prefixes.
+def _stars(crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each document of crowded lists with the pivots that it shares the most shingles with.
 
-    In each shingle's list, documents outside its largest group are paired with all others, so
-    the work follows the number of pairs that are still open.
+    The pivot of a shingle is, of the documents of about one size, that with the fewest rare shingles.
+    """
+    sized = crowded.withColumn("class", F.floor(F.log("size") / F.log(F.lit(100 / percent))))
+    pivot = F.min(F.struct("rare", F.xxhash64("id"), "id")).alias("pivot")
+    lists = sized.groupBy("shingle", "class").agg(F.count("*").alias("n"), pivot).where("n > 1")
+    votes = sized.join(lists, ["shingle", "class"]).where("id <> pivot.id").groupBy("id", F.col("pivot.id").alias("other")).count()
+    rank = F.row_number().over(W.partitionBy("id").orderBy(F.desc("count"), "other"))
+    near = votes.withColumn("rank", rank).where(f"rank <= {PIVOTS}")
+    return near.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _across(prefixes: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share enough of their prefixes and may be alike enough.
+
+    In each shingle's list, documents outside its largest group are paired with all others.  Two documents of crowded lists can
+    only share their rare shingles where a rare one's short list names both; any other pair lacks all of them.
     """
     groups = prefixes.groupBy("shingle", "component").count()
     lists = groups.groupBy("shingle").agg(F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("top")).where("groups > 1")
-    open_ = prefixes.join(lists.select("shingle", F.col("top.component").alias("top")), "shingle")
-    a = open_.where("component <> top").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "size", "matches", "component")))
-    b = open_.select("shingle", "top", *(F.col(c).alias(f"{c}_b") for c in ("id", "size", "matches", "component")))
-    pairs = a.join(b, "shingle").where(
-        f"component_a <> component_b and (component_b = top or id_a < id_b) and 100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a"
+    known = saved(prefixes.join(lists.select("shingle", F.col("top.component").alias("top")), "shingle"), "open")
+
+    def sides(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return tuple(rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
+
+    alike = f"{100 + percent} * (least(most_a, most_b) + shared) >= {percent} * (size_a + size_b)"
+    a, b = sides(known, "id", "size", "matches", "component", "most", "top")
+    pairs = a.where("component_a <> top_a").join(b, "shingle").where(
+        f"component_a <> component_b and (component_b = top_b or id_a < id_b) and (most_a is null or most_b is null or {alike.replace('shared', '0')})"
+        f" and 100 * size_a >= {percent} * size_b and 100 * size_b >= {percent} * size_a"
     )
     ids = (F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
     shared = pairs.groupBy(*ids).agg(F.count("*").alias("shared"), F.min(F.least("matches_a", "matches_b")).alias("needed"))
-    return shared.where("shared >= needed").select("a", "b")
+
+    documents = known.select("id", "size", "component", "most").distinct()
+    a, b = sides(rare.where("count > 1").join(documents, "id"), "id", "size", "component", "most")
+    both = a.join(b, "shingle").where("id_a < id_b and component_a <> component_b")
+    both = both.groupBy("id_a", "id_b", "size_a", "size_b", "most_a", "most_b").agg(F.count("*").alias("shared")).where(alike)
+    return shared.where("shared >= needed").select("a", "b").union(both.select("id_a", "id_b")).distinct()
 
 
 def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -168,9 +207,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     known = distinct.select("id", "size", (F.size("low") - F.size(rest)).cast("long").alias("counted"), rest.alias("rest")).join(shared, "id", "left")
     prefixes = saved(known.mapInArrow(_prefixes(percent), "id long, size long, matches long, shingle long"), "prefixes")
 
-    links = saved(_verified(_neighbours(prefixes), texts, words, percent), "near")
+    rare, counts = _rare_shingles(prefixes, texts, words)
+    prefixes = prefixes.join(counts, "id", "left").withColumn("most", F.col("size") - F.col("rare"))
+    links = saved(_verified(_stars(prefixes.where("rare is not null"), percent), texts, words, percent), "near")
     groups = connected_components(links)
-    links = links.union(_verified(_across(_grouped(prefixes, groups), percent), texts, words, percent))
+    links = links.union(_verified(_across(_grouped(prefixes, groups), rare, percent), texts, words, percent))
 
     equal = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"))
     equal = _grouped(equal, connected_components(links)).select("digest", "component")

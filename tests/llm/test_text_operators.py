@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from assistlog.llm import repeated_passages
+from assistlog.llm import repeated_passages, shingle_join
 from assistlog.llm.mixing import mix_order, schedule
 from assistlog.llm.packing import first_fit, pack_documents
 from assistlog.llm.repeated_passages import remove_repeats
@@ -49,8 +49,9 @@ def shingle_set(text, n):
     return frozenset(tuple(words[k : k + n]) for k in range(max(1, len(words) - n + 1)))
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_near_duplicate_groups(spark, words, percent):
+@pytest.mark.parametrize("words, percent, crowd", [(3, 90, 1_000), (5, 80, 5)])
+def test_near_duplicate_groups(spark, monkeypatch, words, percent, crowd):
+    monkeypatch.setattr(shingle_join, "CROWD", crowd)
     rows = odd_texts() + [(100 + k, prose(20, 90).replace(" ", f" x{k} ", 1 + k % 3)) for k in range(40)]
     sets = [(i, shingle_set(t, words)) for i, t in rows if i is not None]
     links = [(a, b) for a, x in sets for b, y in sets if a < b and x and y and 100 * len(x & y) >= percent * len(x | y)]
