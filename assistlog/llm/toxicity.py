@@ -112,8 +112,15 @@ def _features(mean, word):
 
 
 def _curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic curve by Newton steps, held back a little so that clear-cut data stay finite."""
+    """Weights of a logistic curve by Newton steps, held back a little so that clear-cut data stay finite.
+
+    Labels of one class only, or none, give a constant near their share of toxic ones.
+    """
     weights = np.zeros(features.shape[1])
+    share = labels.mean() if len(labels) else 0.0
+    if share in (0, 1):
+        weights[0] = np.log((share + 1e-6) / (1 - share + 1e-6))
+        return weights
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         slope = features.T @ (labels - p) - 0.1 * weights
@@ -131,7 +138,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; null is no label).  Documents whose crc32 of the id as text is
     divisible by five are held out of all learning.  Counts take every other labelled document but those with remainder 4, of which up
     to ``CURVE_ROWS`` fit the curve.  The model keeps the ``MODEL_ROWS`` most frequent sequences that differ clearly between classes.
-    Empty and null texts get the curve's value for no evidence.  Without labels of both classes every score is the share of toxic labels, or 0.
+    Empty and null texts get the curve's value for no evidence.  Where the curve's documents are of one class, every score is near their share of toxic labels; without any it is near 0.
     """
     fold = F.pmod(F.crc32(F.col("id").cast("string").cast("binary")), F.lit(5))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
