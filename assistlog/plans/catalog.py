@@ -30,3 +30,19 @@ def register_views(spark: SparkSession, data_dir: str, params: ReportParams = DE
     names = publish_views(spark, Dashboard.from_tables(spark, data_dir, params))
     query = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names)
     return spark.sql(query)
+
+
+PUBLISHED = """daily_queries daily_queries_by_method daily_agent_calls queries_per_user daily_active_users daily_failure_rate
+streamassist_state model_armor_block model_armor_threats model_armor_threats_long model_armor_by_client model_armor_verdict_daily
+hourly_heatmap agent_usage_daily agent_page_views response_latency_daily user_agent_trace grounding_top_sources grounding_coverage_daily
+user_activity_detail user_questions search_queries topic_distribution intent_distribution sentiment_daily""".split()
+
+
+def published_views_check(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Publishes the views and queries each by name: its number of rows and its latest day, to find empty or stale ones."""
+    publish_views(spark, Dashboard.from_tables(spark, data_dir, params))
+    queries = []
+    for name in (PREFIX + n for n in ["log_source", "log_source_all", *PUBLISHED]):
+        day = "max(day)" if "day" in spark.table(name).columns else "CAST(NULL AS timestamp)"
+        queries.append(f"SELECT '{name}' AS view_name, count(*) AS rows, {day} AS latest_day FROM {name}")
+    return spark.sql(" UNION ALL ".join(queries))
