@@ -16,6 +16,7 @@ from assistlog.functions.calendar import utc_day
 from assistlog.functions.json import json_array, json_scalar, json_string, label_value, with_json
 from assistlog.functions.text import path_segment
 from assistlog.schema import (
+    COPY_ORDER,
     ACTIVITY_SUFFIX,
     BLOCK_VERDICT,
     CLIENT_LABEL_KEY,
@@ -55,6 +56,7 @@ def activity_rows(logs: DataFrame) -> DataFrame:
         "insert_id",
         "receive_timestamp",
         "json_payload",
+        *(c for c in logs.columns if c == COPY_ORDER),
     )
     return (
         with_json(rows, "json_payload")
@@ -204,12 +206,14 @@ def guardrail_checks(logs: DataFrame) -> DataFrame:
     """One typed row per guardrail check: operation, client, policy template, whether a
     filter matched, whether the verdict blocked, and one flag per threat type (never NULL)."""
     payload = F.col("payload")
+    copy_columns = ["log_name", "insert_id", COPY_ORDER] if COPY_ORDER in logs.columns else []
     rows = logs.where(F.col("log_name").endswith(GUARDRAIL_SUFFIX)).select(
         "timestamp",
         utc_day("timestamp").alias("day"),
         label_value("labels", CLIENT_LABEL_KEY).alias("client_name"),
         label_value(F.col("resource.labels"), "template_id").alias("template_id"),
         "json_payload",
+        *copy_columns,
     )
     return (
         with_json(rows, "json_payload")
@@ -224,6 +228,7 @@ def guardrail_checks(logs: DataFrame) -> DataFrame:
                 "blocked_verdict"
             ),
             *[_is(json_scalar(payload, path), MATCH_FOUND).alias(name) for name, path in _THREAT_PATHS.items()],
+            *copy_columns,
         )
     )
 

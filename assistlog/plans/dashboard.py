@@ -9,6 +9,7 @@ use ``Dashboard.from_archive``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,19 @@ from assistlog.operators import agents, classify, detail, errors, grounding, rep
 from assistlog.operators.events import ACTIVITY_COLUMNS, activity_rows, guardrail_checks as typed_checks
 from assistlog.operators.events import end_user_checks, trace_events, trace_turns as typed_turns
 from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
-from assistlog.sources.archive import archive_rows, log_source
+from assistlog.sources.archive import allow_list, archive_rows, first_copies, log_source, with_copy_order, with_log_date
 from assistlog.sources.logs import LogTables
 
 
 class Dashboard:
     """Typed tables of the reporting window, built once and shared by the views."""
 
-    def __init__(self, archived: DataFrame, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS):
+    def __init__(
+        self, archived: DataFrame, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS, copies: DataFrame | None = None
+    ):
+        """``copies`` are the archived rows before repeats are dropped.  Typed tables are then read from
+        them, and repeats dropped afterwards, so only the fields that a view uses are shuffled."""
+        self.copies = copies
         self.archived = archived
         self.topics = topics
         self.params = params
@@ -32,7 +38,9 @@ class Dashboard:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> "Dashboard":
         tables = LogTables(spark, data_dir)
-        return cls(archive_rows(tables.raw_logs()), tables.content_topics(), params)
+        raw = tables.raw_logs()
+        copies = with_copy_order(with_log_date(allow_list(raw)))
+        return cls(archive_rows(raw), tables.content_topics(), params, copies)
 
     @classmethod
     def from_archive(cls, archive: DataFrame, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS):
@@ -42,13 +50,18 @@ class Dashboard:
     def logs(self) -> DataFrame:
         return log_source(self.archived, self.params.now, self.params.window_days)
 
+    def _typed(self, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self.copies is None:
+            return read(self.logs)
+        return first_copies(read(log_source(self.copies, self.params.now, self.params.window_days)))
+
     @cached_property
     def activity(self) -> DataFrame:
-        return activity_rows(self.logs)
+        return self._typed(activity_rows)
 
     @cached_property
     def checks(self) -> DataFrame:
-        return end_user_checks(typed_checks(self.logs))
+        return end_user_checks(self._typed(typed_checks))
 
     @cached_property
     def turns(self) -> DataFrame:

@@ -100,3 +100,6 @@ POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS
 
 # Full English weekday names, Monday first; the index plus one is the report order.
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+# Column that ranks the copies of a log entry until repeats are dropped.
+COPY_ORDER = "copy_order"

@@ -25,6 +25,7 @@ from assistlog.schema import (
     ACTIVITY_SUFFIX,
     API_ERRORS_SUFFIX,
     CLIENT_LABEL_KEY,
+    COPY_ORDER,
     END_USER_CLIENT_PREFIX,
     GUARDRAIL_SUFFIX,
     LOG_KEY,
@@ -72,20 +73,26 @@ def allow_list(logs: DataFrame) -> DataFrame:
     return logs.where(keep)
 
 
-# Among copies received at the same instant, the choice is made deterministic by these
-# columns (NULL last), so reruns and streams keep the same copy.
-TIE_BREAK = ["json_payload", "labels", "severity", "trace", "span_id", "text_payload"]
+def with_copy_order(logs: DataFrame) -> DataFrame:
+    """Adds the rank by which copies of a log entry are preferred: first received, then by a hash of
+    the content, so that reruns and streams keep the same copy."""
+    content = [F.col(c) for c in ("json_payload", "labels", "severity", "trace", "span_id", "text_payload") if c in logs.columns]
+    received = F.coalesce(F.unix_micros("receive_timestamp"), F.lit((1 << 63) - 1))
+    return logs.withColumn(COPY_ORDER, F.struct(received.alias("received"), F.xxhash64(*content).alias("content")))
 
 
-def dedup_logs(logs: DataFrame, key: list[str] = LOG_KEY, order: str = "receive_timestamp") -> DataFrame:
-    """One row per log key; the earliest received copy wins.  NULL key parts are equal.
+def first_copies(rows: DataFrame, key: list[str] = LOG_KEY) -> DataFrame:
+    """One row per log key, by ``copy_order``.  NULL key parts are equal.
 
     The rank filter lets Spark keep one row per key within each input partition before the
-    shuffle, so a key with many copies costs one row per partition on the wire.
-    """
-    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAK if c in logs.columns and c not in key]
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.col(order).asc_nulls_last(), *ties))
-    return logs.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy")
+    shuffle, so a key with many copies costs one row per partition on the wire."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(COPY_ORDER))
+    return rows.withColumn("_copy", rank).where(F.col("_copy") == 1).drop("_copy", COPY_ORDER)
+
+
+def dedup_logs(logs: DataFrame, key: list[str] = LOG_KEY) -> DataFrame:
+    """One row per log key; the earliest received copy wins."""
+    return first_copies(with_copy_order(logs), key)
 
 
 def with_log_date(logs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 import tempfile
 
 from assistlog.operators.events import activity_rows
@@ -17,11 +18,11 @@ from tests.conftest import data_dir
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "simple") -> str:
     df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "100000")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -30,6 +31,14 @@ def test_dedup_limits_copies_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_repeats_are_dropped_without_shuffling_payloads(spark):
+    for job in (views.daily_queries, views.model_armor_block, views.response_latency_daily_exact):
+        text = plan(job(spark, data_dir("sf0.01")), "formatted")
+        shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", text)
+        assert any("copy_order" in columns for columns in shuffled)
+        assert not any("payload" in columns for columns in shuffled)
+
+
 def test_family_and_window_filters_reach_the_scan(spark):
     text = plan(views.daily_queries(spark, data_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "FileScan parquet" in line][0]
