@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assistlog.llm.tokens import encoder, read_definition
-from assistlog.llm.working import saved
+from assistlog.llm.working import saved, small_batches
 
 GROUP_PIECES = 8192
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -83,6 +83,7 @@ def pack_documents(
     Every document ends in ``end_id``, so null and empty texts give one piece of length 1.  Each token lies in exactly
     one piece; a sequence is padded after its last piece.  Rows with a null or repeated id are packed as documents of their own.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = saved(texts.mapInArrow(_pieces(read_definition(tokenizer_file), end_id, room), PIECES), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))

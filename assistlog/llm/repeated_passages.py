@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from assistlog.llm.passage_index import PassageIndex
 from assistlog.llm.words import BASE, mix, text_slices, word_hashes
-from assistlog.llm.working import only_ids, saved
+from assistlog.llm.working import only_ids, saved, small_batches
 
 ANCHOR_WORDS = 12
 MOST_WORDS = ANCHOR_WORDS + 61  # a passage's windows fit in the bits of a long
@@ -191,6 +191,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     space.  A text that loses words keeps the others joined by one space; any other text, null included, stays as it is.  Columns
     ``n_words`` and ``n_removed`` are added, or replaced.  Rows with a null or repeated id count like any other.
     """
+    small_batches(docs.sparkSession)
     if not 1 <= length <= MOST_WORDS:
         raise ValueError(f"length must be 1 to {MOST_WORDS}, not {length}")
     keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(text_col).alias("content")]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from assistlog.llm.components import connected_components
 from assistlog.llm.words import shingles, text_slices, word_hashes
-from assistlog.llm.working import only_ids, saved
+from assistlog.llm.working import only_ids, saved, small_batches
 
 MOST_MATCHES = 8
 VERIFY_COST = 50
@@ -194,6 +194,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     nothing, not even each other.  Rows with a null id keep a null component.  Rows that share an
     id count as one document, linked to whatever any of them is linked to.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     limit = HASHES * (100 - percent) * 3 // 200
     sets = texts.mapInArrow(_first_shingles(words, percent, limit), "id long, size long, digest binary, low array<long>")

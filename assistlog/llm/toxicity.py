@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assistlog.llm.words import SPACE, UPPER_TO_LOWER, text_bytes, text_slices
-from assistlog.llm.working import saved, small
+from assistlog.llm.working import saved, small, small_batches
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -140,6 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     to ``CURVE_ROWS`` fit the curve.  The model keeps the ``MODEL_ROWS`` most frequent sequences that differ clearly between classes.
     Empty and null texts get the curve's value for no evidence.  Where the curve's documents are of one class, every score is near their share of toxic labels; without any it is near 0.
     """
+    small_batches(docs.sparkSession)
     fold = F.pmod(F.crc32(F.col("id").cast("string").cast("binary")), F.lit(5))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("int").alias("toxic"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
