@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from assistlog.llm import packing
 from assistlog.llm.cap_filters import link_vectors
 from assistlog.llm.toxicity import score_toxicity
 from assistlog.llm.web_archive import archived_pages
 from assistlog.session import scratch_dir
-from tests.llm.rows import documents, odd_texts, prose
+from tests.llm.rows import SCHEMA, documents, odd_texts, prose
 from tests.llm.test_text_operators import roots
 
 VECTORS = "vec_id long, embedding array<float>, label int, key string"
@@ -116,3 +117,16 @@ def test_pipeline_stages(spark):
     assert len(clean - toxic) <= 0.03 * len(clean) and sum(i % 4 == 0 for i in toxic if i and i < 1000) <= 10
     assert {5001, 5002, 5003, 5004} & copies == {5001} and {5010, 5011} & copies == {5010}
     assert clean & toxic <= packed and passages == mixed == packed
+
+
+def test_sequences_keep_the_mix_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 256)
+    monkeypatch.setattr(packing, "STRETCH_ROWS", 64)
+    rows = [(k, prose(k, 20 + k % 50), "en", "small" if k % 10 == 0 else "large", 0, "b", "r", None) for k in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = corpus_pipeline.saved(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    packed = sorted(corpus_pipeline.pack(spark, mixed, "").collect(), key=lambda r: r.sequence_id)
+    assert sorted(r.doc_id for r in packed) == list(range(3000))
+    # The small source weighs a quarter, so its 300 documents are spread over the first 1,200.
+    shares = [sum(r.doc_id % 10 == 0 for r in packed[k : k + 256]) / 256 for k in range(0, 2560, 256)]
+    assert all(abs(share - 0.25) < 0.08 for share in shares[:4]) and not any(shares[6:])
