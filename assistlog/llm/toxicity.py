@@ -2,7 +2,9 @@
 
 Two models of letter sequences, one of toxic and one of ordinary texts, are counted over all
 labelled documents.  Each discounts its own counts and gives what it saves to a shared lower order, which counts in how many
-contexts a sequence occurs in either class, so rare expressions say little.  A document is judged by
+contexts a sequence occurs in either class, so rare expressions say little.  A sequence that neither class has is judged by what
+each saves in its context; the lower order is the same for both and cancels out.  All counted sequences are used: a table of some
+millions is held by every task, a larger one is joined to the sequences of one portion of the documents at a time.  A document is judged by
 the difference of both log-likelihoods, per letter over the whole text and for its most toxic word, which
 a logistic curve turns into a score.  The curve is fitted to labelled documents that the counts did not use.
 """
@@ -13,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -23,10 +26,10 @@ from assistlog.llm.working import saved, small, small_batches
 
 ORDER = 5
 DISCOUNT = 0.75
-LEAST_DIFFERENCE = 1.0
-MODEL_ROWS = 500_000
+CONTEXT = 1 << 8 * ORDER  # marks the key of a context, for sequences that are not in the model
+HELD_ROWS = 2_000_000
+PORTION_BYTES = 16 << 20
 CURVE_ROWS = 50_000
-FILTER_BITS = 24
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -59,39 +62,41 @@ def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _differences(counts: DataFrame) -> DataFrame:
-    """``gram`` and the logarithm of its toxic over its ordinary probability."""
+    """``key`` and the logarithm of its toxic over its ordinary probability, for all sequences and for what else may follow each context."""
     context, shorter = F.shiftright("gram", 8), F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
     rows = counts.select("*", context.alias("context"), shorter.alias("shorter"), F.shiftright(shorter, 8).alias("lower"))
     rows = rows.withColumn("backoff", F.count("*").over(W.partitionBy("shorter")) / F.count("*").over(W.partitionBy("lower")))
     around = W.partitionBy("context")
     for name in ("toxic", "ordinary"):
         total = F.sum(name).over(around)
-        own = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
-        saved_part = DISCOUNT * F.sum((F.col(name) > 0).cast("int")).over(around)
-        rows = rows.withColumn(f"p_{name}", F.when(total > 0, (own + saved_part * F.col("backoff")) / total).otherwise(F.col("backoff")))
-    return rows.select("gram", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("difference"), (F.col("toxic") + F.col("ordinary")).alias("seen"))
+        own = F.when(total > 0, F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0)
+        rest = F.when(total > 0, DISCOUNT * F.sum((F.col(name) > 0).cast("int")).over(around) / total).otherwise(1.0)
+        rows = rows.withColumn(f"rest_{name}", rest).withColumn(f"p_{name}", own + rest * F.col("backoff"))
+    unseen = F.struct((F.col("context") + CONTEXT).alias("key"), F.log(F.col("rest_toxic") / F.col("rest_ordinary")).alias("difference"))
+    seen = F.struct(F.col("gram").alias("key"), F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("difference"))
+    first = F.row_number().over(around.orderBy("gram")) == 1
+    return rows.select(F.when(first, F.array(seen, unseen)).otherwise(F.array(seen)).alias("both")).select(F.inline("both"))
 
 
-def _measure(grams: np.ndarray, differences: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """Per text the difference for each letter and that of its most toxic word.
+def _look_up(grams: np.ndarray, keys: np.ndarray, differences: np.ndarray) -> np.ndarray:
+    """The difference of each sequence, or else of its context; 0 if that is new too.  ``keys`` are sorted."""
+    values = np.zeros(len(grams))
+    if len(keys):
+        for wanted in ((grams >> 8) + CONTEXT, grams):
+            index = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            values = np.where(keys[index] == wanted, differences[index], values)
+    return values
 
-    A bit table tells which sequences may be in the model, so that few are searched for.
-    """
 
-    def slot(x: np.ndarray) -> np.ndarray:
-        return (x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+def _measure(keys: np.ndarray, differences: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """Per text the difference for each letter and that of its most toxic word."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        maybe = np.zeros(1 << FILTER_BITS, bool)
-        maybe[slot(grams)] = True
         for part in text_slices(batches):
             found, at = _sequences(part["text"])
-            places = np.flatnonzero(maybe[slot(found)])
-            index = np.minimum(np.searchsorted(grams, found[places]), max(len(grams) - 1, 0))
-            hit = grams[index] == found[places] if len(grams) else np.zeros(len(places), bool)
-            values = np.zeros(len(found) + 1)
-            values[places[hit]] = differences[index[hit]]
-            running = np.concatenate([[0.0], np.cumsum(values[:-1])])
+            grams, where = np.unique(found, return_inverse=True)
+            values = _look_up(grams, keys, differences)[where]
+            running = np.concatenate([[0.0], np.cumsum(values)])
             lengths = np.diff(at)
             mean = (running[at[1:]] - running[at[:-1]]) / np.maximum(lengths, 1)
             ends = np.flatnonzero((found & 255) == 32)
@@ -106,6 +111,42 @@ def _measure(grams: np.ndarray, differences: np.ndarray) -> Callable[[Batches],
     return run
 
 
+def _portions(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Numbers the texts by portions of about ``PORTION_BYTES``, each within one task."""
+    first, read = TaskContext.get().partitionId() << 32, 0
+    for part in text_slices(batches):
+        yield part.append_column("portion", pa.array(np.full(part.num_rows, first + read // PORTION_BYTES)))
+        read += len(text_bytes(part["text"])[0])
+
+
+def _keys(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The keys that each portion looks up."""
+    for part in text_slices(batches):
+        found, at = _sequences(part["text"])
+        portion = np.repeat(part["portion"].to_numpy(), np.diff(at))
+        for number in np.unique(portion):
+            grams = np.unique(found[portion == number])
+            keys = np.concatenate([grams, np.unique(grams >> 8) + CONTEXT])
+            yield pa.record_batch({"portion": np.full(len(keys), number), "key": keys})
+
+
+def _measure_portion(texts: pa.Table, model: pa.Table) -> pa.Table:
+    model = model.sort_by("key")
+    measure = _measure(model["key"].to_numpy(), model["difference"].to_numpy())
+    return pa.Table.from_batches(measure(texts.drop_columns("portion").to_batches()))
+
+
+def _measured(rows: DataFrame, model: DataFrame, held: pa.Table | None) -> DataFrame:
+    """``rows``, which have a ``text``, with their ``mean`` and ``word``; ``held`` is the whole model if it is small."""
+    schema = T.StructType([*rows.schema, T.StructField("mean", T.DoubleType()), T.StructField("word", T.DoubleType())])
+    if held is not None:
+        return rows.mapInArrow(_measure(held["key"].to_numpy(), held["difference"].to_numpy()), schema)
+    portions = saved(rows.mapInArrow(_portions, T.StructType([*rows.schema, T.StructField("portion", T.LongType())])), "portions")
+    keys = portions.select("portion", "text").mapInArrow(_keys, "portion long, key long").distinct()
+    wanted = keys.join(model, "key").select("portion", "key", "difference")
+    return portions.groupBy("portion").cogroup(wanted.groupBy("portion")).applyInArrow(_measure_portion, schema)
+
+
 def _features(mean, word):
     """An intercept, the mean difference in hundredths and the most toxic word's difference."""
     return np.column_stack([np.ones(len(mean)), 100 * np.asarray(mean, float), np.asarray(word, float)])
@@ -137,7 +178,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     ``labels`` has ``id_col`` and ``toxic`` (0 or 1; null is no label).  Documents whose crc32 of the id as text is
     divisible by five are held out of all learning.  Counts take every other labelled document but those with remainder 4, of which up
-    to ``CURVE_ROWS`` fit the curve.  The model keeps the ``MODEL_ROWS`` most frequent sequences that differ clearly between classes.
+    to ``CURVE_ROWS`` fit the curve.
     Empty and null texts get the curve's value for no evidence.  Where the curve's documents are of one class, every score is near their share of toxic labels; without any it is near 0.
     """
     small_batches(docs.sparkSession)
@@ -148,19 +189,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     counts = learned.where("fold < 4").select("text", "toxic").mapInArrow(_count, "gram long, toxic long, ordinary long")
     counts = counts.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    model = _differences(counts).where(F.abs("difference") >= LEAST_DIFFERENCE).orderBy(F.desc("seen"), "gram").limit(MODEL_ROWS).toPandas()
-    model = model.sort_values("gram")
-    measure = _measure(model["gram"].to_numpy(np.int64), model["difference"].to_numpy(float))
+    model = saved(_differences(saved(counts, "sequences")), "differences")
+    held = model.orderBy("key").toArrow() if model.count() <= HELD_ROWS else None
 
-    curve = learned.where("fold = 4").select("id", "text", "toxic").mapInArrow(measure, "id long, text string, toxic int, mean double, word double")
+    curve = _measured(learned.where("fold = 4").select("id", "text", "toxic"), model, held)
     fitted = curve.drop("text").orderBy(F.xxhash64("id"), "id").limit(CURVE_ROWS).toPandas()
     weights = _curve(_features(fitted["mean"], fitted["word"]), fitted["toxic"].to_numpy(float))
 
     power = F.lit(float(weights[0])) + float(100 * weights[1]) * F.col("mean") + float(weights[2]) * F.col("word")
     kept = [c for c in docs.columns if c not in ("held_out", "score", "predicted")]
     rows = docs.select(F.struct(*(c for c in kept if c != text_col)).alias("row"), F.col(text_col).alias("text"))
-    schema = T.StructType([*rows.schema, T.StructField("mean", T.DoubleType()), T.StructField("word", T.DoubleType())])
-    measured = rows.mapInArrow(measure, schema).withColumn("score", 1 / (1 + F.exp(-power))).withColumn("id", F.col("row")[id_col])
+    measured = _measured(rows, model, held).withColumn("score", 1 / (1 + F.exp(-power))).withColumn("id", F.col("row")[id_col])
     out = [F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in kept]
     held_out = F.coalesce(fold == 0, F.lit(False))
     return measured.select(*out, held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from assistlog.llm import packing
+from assistlog.llm import packing, toxicity
 from assistlog.llm.cap_filters import link_vectors
 from assistlog.llm.toxicity import score_toxicity
 from assistlog.llm.web_archive import archived_pages
@@ -94,6 +94,27 @@ def test_toxic_texts_are_told_from_others_by_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_a_joined_model_scores_like_a_held_one(spark, monkeypatch):
+    rows, marks = labelled(800)
+    marks = spark.createDataFrame(marks, "doc_id long, toxic int")
+    docs, scores = documents(spark, rows + [(None, None), (9000, "")]), []
+    monkeypatch.setattr(toxicity, "PORTION_BYTES", 50_000)
+    for most in (toxicity.HELD_ROWS, 0):
+        monkeypatch.setattr(toxicity, "HELD_ROWS", most)
+        scores.append({r.doc_id: r.score for r in score_toxicity(docs, marks).collect()})
+    assert len(scores[0]) == len(rows) + 2 and scores[0] == pytest.approx(scores[1], abs=1e-6)
+
+
+def test_sequences_that_no_text_had_are_judged_by_their_context(spark):
+    counts = [(b"abcde", 3, 0), (b"abcdf", 1, 4), (b"xbcde", 0, 2)]
+    table = spark.createDataFrame([(int.from_bytes(g, "big"), t, o) for g, t, o in counts], "gram long, toxic long, ordinary long")
+    model = toxicity._differences(table).orderBy("key").toPandas()
+    grams = np.array([int.from_bytes(g, "big") for g in (b"abcdz", b"xbcdz", b"qqqqq")])
+    # After "abcd", toxic texts save 0.75 * 2 / 4 and ordinary ones 0.75 * 1 / 4; after "xbcd", 1 and 0.75 / 2.
+    found = toxicity._look_up(grams, model["key"].to_numpy(), model["difference"].to_numpy())
+    assert found == pytest.approx([np.log(2), np.log(2 / 0.75), 0])
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0), (2, 0)], [(1, None)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, marks):
     got = score_toxicity(documents(spark), spark.createDataFrame(marks, "doc_id long, toxic int")).collect()
