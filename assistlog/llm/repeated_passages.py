@@ -4,6 +4,7 @@ A window of words is repeated when the same words start anywhere else.  Windows
 full-text index for each shard of the collection.  Every window has an anchor, the run of words in it with
 the lowest hash, so equal windows have equal anchors and meet in one shard.  Neighbouring windows with the same anchor travel as one passage.
 Passages whose anchor occurs once go no further; equal passages are indexed once, with their number of copies.
+Of an anchor with very many different passages, as in a common footer, each window is counted by its hash instead, so that no task holds all its copies.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from assistlog.llm.passage_index import PassageIndex
 from assistlog.llm.words import BASE, mix, text_slices, word_hashes
-from assistlog.llm.working import only_ids, saved, small_batches
+from assistlog.llm.working import only_ids, saved, small, small_batches
 
 ANCHOR_WORDS = 12
 MOST_WORDS = ANCHOR_WORDS + 61  # a passage's windows fit in the bits of a long
@@ -91,7 +92,7 @@ def _cut(length: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
 
 
 def _indexed(length: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """The words of the wanted passages.  Those of a crowded anchor are dealt out by window."""
+    """The words of the wanted passages.  Those of a crowded anchor give the hash of each window, without words."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -100,11 +101,12 @@ def _indexed(length: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
             for start, wanted in zip(_first_words(rows, part.num_rows), part["wanted"].to_pylist()):
                 for w in wanted:
                     at, count = start + (w["place"] >> 6), w["place"] & 63
-                    cuts = [(k, 1) for k in range(count)] if w["crowded"] else [(0, count)]
-                    for k, n in cuts:
-                        shard = int(runs(np.array([at + k]), length).view(np.int64)[0]) if w["crowded"] else w["key"]
-                        held = words[at + k : at + k + n + length - 1].view(np.int64)
-                        for name, value in zip(out, (shard, w["key"], w["digest"], k, w["copies"], held)):
+                    if w["crowded"]:
+                        held = [(x, k, None) for k, x in enumerate(runs(np.arange(at, at + count), length).view(np.int64).tolist())]
+                    else:
+                        held = [(w["key"], 0, words[at : at + count + length - 1].view(np.int64))]
+                    for shard, k, run_words in held:
+                        for name, value in zip(out, (shard, w["key"], w["digest"], k, w["copies"], run_words)):
                             out[name].append(value)
             yield pa.record_batch({k: pa.array(v, pa.list_(pa.int64()) if k == "words" else pa.int64()) for k, v in out.items()})
 
@@ -123,7 +125,7 @@ def _search(length: int) -> Callable[[pa.Table], pa.Table]:
         passage = np.repeat(np.arange(len(sizes)), counts)
         window = np.arange(len(passage)) - np.repeat(np.cumsum(counts) - counts, counts)
         repeated = index.repeated(starts[passage] + window, length)
-        bits = repeated.astype(np.int64) << (window + shard["window"].to_numpy()[passage])
+        bits = repeated.astype(np.int64) << window
         return shard.select(["key", "digest"]).append_column("found", pa.array(np.add.reduceat(bits, np.cumsum(counts) - counts)))
 
     return run
@@ -177,10 +179,15 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     held = only_ids(texts, wanted.select("doc").distinct(), "doc").dropDuplicates(["doc", "content"]).join(wanted, ["doc", "content"])
     indexed = saved(held.mapInArrow(_indexed(length), "shard long, key long, digest long, window long, copies long, words array<long>"), "words")
 
+    windows = indexed.where("words is null")
+    common = windows.groupBy("shard").agg(F.sum("copies").alias("n")).where("n > 1").select("shard")
+    counted = windows.join(small(common), "shard").select("key", "digest", F.expr("shiftleft(1L, cast(window as int))").alias("found"))
+
+    indexed = indexed.where("words is not null")
     n_words = indexed.agg(F.sum(F.size("words"))).first()[0] or 0
     shards = F.pmod(F.xxhash64("shard"), F.lit(1 + n_words // SHARD_WORDS))
     found = indexed.withColumn("shard", shards).groupBy("shard").applyInArrow(_search(length), "key long, digest long, found long")
-    found = found.where("found <> 0").groupBy("key", "digest").agg(F.bit_or("found").alias("found"))
+    found = found.where("found <> 0").union(counted).groupBy("key", "digest").agg(F.bit_or("found").alias("found"))
     return cuts.join(found, ["key", "digest"]).groupBy("doc", "content").agg(F.collect_set(F.struct("place", "found")).alias("repeats"))
 
 

@@ -81,6 +81,23 @@ def test_remove_repeats(spark, monkeypatch, crowded):
     assert sorted((str(r.doc_id), str(r.text), r.n_words, r.n_removed) for r in got.collect()) == sorted(want)
 
 
+def test_a_common_footer_is_not_gathered_for_every_document(spark, monkeypatch):
+    sizes, keep = {}, repeated_passages.saved
+
+    def saved(df, name):
+        kept = keep(df, name)
+        if name == "words":
+            sizes["held"] = kept.selectExpr("sum(size(words))").first()[0] or 0
+        return kept
+
+    monkeypatch.setattr(repeated_passages, "saved", saved)
+    monkeypatch.setattr(repeated_passages, "MOST_PASSAGES", 50)
+    footer = prose(1, 50)
+    docs = documents(spark, [(k, f"{prose(100 + k, 60)} above{k} {footer} below{k} {prose(900 + k, 60)}") for k in range(300)])
+    assert {(r.n_words, r.n_removed) for r in remove_repeats(docs, 35).collect()} == {(172, 50)}
+    assert sizes["held"] < 300 * 35
+
+
 def test_remove_repeats_refuses_long_windows(spark):
     with pytest.raises(ValueError):
         remove_repeats(documents(spark), 500)
