@@ -11,6 +11,7 @@ linked; only vectors of different balls are then compared in pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -36,6 +37,18 @@ def code(words: int, dimensions: int, part: int) -> np.ndarray:
     return drawn / np.linalg.norm(drawn, axis=1, keepdims=True)
 
 
+def code_size(rows: int, filters: int) -> tuple[int, int]:
+    """Words of each code, and filters for each vector, of a table with so many rows.
+
+    A finer code keeps groups small on large tables.  Close vectors share each of its filters less often, so every vector
+    passes more of them: twice as many with 16 times the words keep recall level.
+    """
+    words = CODE_WORDS
+    while words < MOST_CODE_WORDS and words * words * CODE_ROWS < rows * CODE_WORDS**2:
+        words *= 2
+    return words, math.ceil(filters * (words / CODE_WORDS) ** 0.25)
+
+
 def best_filters(vectors: np.ndarray, codes: tuple[np.ndarray, np.ndarray], filters: int) -> np.ndarray:
     """The numbers of the ``filters`` directions closest to each vector.
 
@@ -140,14 +153,12 @@ def link_vectors(
 
     Two vectors link when their labels are equal and not null and their cosine is at least ``least``.  Vectors that are null, empty or
     zero, or hold a null or non-finite number, link with nothing, nor do vectors of different length or rows with a null id.  Rows that
-    share an id count as one vector, linked to whatever any of them is.  ``filters`` trades work for recall: with 32, about 99 in 100 links
+    share an id count as one vector, linked to whatever any of them is.  ``filters`` trades work for recall: with 32, which grow with the table, about 99 in 100 links
     right at 0.93 are found, and nearly all above 0.95.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
     vectors = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & _usable(F.col("vector"))).distinct()
-    total, words = table.count(), CODE_WORDS
-    while words < MOST_CODE_WORDS and words * words * CODE_ROWS < total * CODE_WORDS**2:
-        words *= 2
+    words, filters = code_size(table.count(), filters)
     decoded = vectors.mapInArrow(_decode(words, filters), "id long, label string, filter long")
     decoded = saved(decoded.select(F.xxhash64("label", "filter").alias("key"), "id", "label"), "filters")
     pivots = decoded.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id"), "id")).alias("first"))

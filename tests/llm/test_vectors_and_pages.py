@@ -11,7 +11,7 @@ import pytest
 
 import corpus_pipeline
 from assistlog.llm import packing, toxicity
-from assistlog.llm.cap_filters import link_vectors
+from assistlog.llm.cap_filters import best_filters, code, code_size, link_vectors
 from assistlog.llm.toxicity import score_toxicity
 from assistlog.llm.web_archive import archived_pages
 from assistlog.session import scratch_dir
@@ -54,6 +54,22 @@ def test_vectors_link_as_in_all_pairs(spark):
     assert sum(r.n_links for r in got if r.vec_id != 1) >= 0.97 * sum(n for i, n in degree.items() if i != 1)
 
 
+@pytest.mark.parametrize("rows", [1_000, 10**6, 10**9])
+def test_filters_find_as_many_links_in_large_tables(rows):
+    draw = np.random.default_rng(1)
+    a, side = draw.normal(size=(2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    side -= np.sum(a * side, axis=1, keepdims=True) * a
+    b = 0.93 * a + (1 - 0.93**2) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)
+    words, filters = code_size(rows, 32)
+    codes = code(words, 32, 0), code(words, 32, 1)
+    found = 0
+    for k in range(0, 1500, 250):
+        both = zip(*(best_filters(v[k : k + 250], codes, filters).tolist() for v in (a, b)))
+        found += sum(not set(x).isdisjoint(y) for x, y in both)
+    assert found >= 0.98 * 1500
+
+
 def test_no_vectors(spark):
     assert link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
