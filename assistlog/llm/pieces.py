@@ -1,32 +1,30 @@
-"""SentencePiece encoding and decoding of a collection, segmenting every distinct word once.
+"""SentencePiece encoding and decoding of a collection, segmenting every distinct word of a portion once.
 
 A text is cut before each run of whitespace markers.  Where no piece of the vocabulary crosses such a cut, each marked word is
-segmented alike wherever it stands.  So documents are read into portions, each with its own list of distinct words and, for every document, the
-places of its words in that list.  The lists' words meet in one table of distinct words for the whole collection, which is
-encoded and decoded once; its ids go back to the portions and are joined by position.
+segmented alike wherever it stands.  So a task reads its texts in portions, lists the distinct words of each with the places where they
+stand, encodes and decodes that list, and joins the ids back by position.  Nothing is shuffled, and one portion is in memory at a time.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from assistlog.llm.working import saved, small_batches
+from assistlog.llm.words import text_bytes, text_slices
+from assistlog.llm.working import small_batches
 
 MARK = "▁"
 PORTION_BYTES = 16 << 20
-PROBE = "  Ａ\t ﬁ é  "  # a full-width letter, a ligature and a combining accent, which normalisation would change
-WORDS = re.compile(f"{MARK}+[^{MARK}]*")
-READ = "portion long, id long, places binary, place int, word string"
+SENT_ROWS = 1_000
+PROBE = "  Ａ\t ﬁ é  "  # a full-width letter, a ligature and a combining accent, which normalisation would change
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -42,77 +40,68 @@ def cuts_at_marks(pieces: SentencePieceProcessor) -> bool:
     return plain and not any(MARK in pieces.id_to_piece(i).lstrip(MARK) for i in range(pieces.vocab_size()))
 
 
-def marked_words(text: str) -> list[str]:
-    """The words of a text, each with the markers before it but for the first one."""
-    words = text.split(" ")
-    if MARK in text or "" in words:
-        return [w[1:] for w in WORDS.findall(MARK + text.replace(" ", MARK))] if text else []
-    return words
+def portions(batches: Batches) -> Iterator[pa.Table]:
+    """Batches put together until they hold ``PORTION_BYTES`` of text, or one longer text."""
+    held, size = [], 0
+    for part in text_slices(batches):
+        held.append(part)
+        size += part["text"].nbytes
+        if size >= PORTION_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _read(cut: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """Documents as places in their portion's list of words, followed by that list."""
-
-    def words_of(text: str) -> list[str]:
-        return marked_words(text) if cut else [text] if text else []
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        portion, read, known = TaskContext.get().partitionId() << 32, 0, {}
-
-        def listed() -> pa.RecordBatch:
-            none = pa.nulls(len(known))
-            return pa.record_batch([pa.array([portion] * len(known), pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(known.values(), pa.int32()), pa.array(known.keys(), pa.string())], NAMES)
-
-        for batch in batches:
-            ids, portions, places = [], [], []
-            for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
-                text = text.as_py() or ""
-                if read >= PORTION_BYTES:
-                    yield listed()
-                    portion, read, known = portion + 1, 0, {}
-                places.append(np.array([known.setdefault(w, len(known)) for w in words_of(text)], "<i4").tobytes())
-                ids.append(id_)
-                portions.append(portion)
-                read += len(text)
-            none = pa.nulls(len(ids))
-            yield pa.record_batch([pa.array(portions, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.binary()), none.cast(pa.int32()), none.cast(pa.string())], NAMES)
-        if known:
-            yield listed()
-
-    return run
+def marked_words(texts: pa.Array, cut: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of the texts in order, each with the spaces before it, and how many each text has.
 
+    Every text is given the leading space that the library adds.  A marker in a text is a space to the library.  Without ``cut``, a text is one word.
+    """
+    texts = pc.fill_null(texts, "")
+    marked = pc.binary_join_element_wise("", pc.replace_substring(texts, MARK, " ") if cut else texts, " ")
+    data, at = text_bytes(pc.if_else(pc.equal(texts, ""), "", marked))
+    begins = data == 32 if cut else np.zeros(len(data), bool)
+    begins[1:] &= data[:-1] != 32
+    begins[at[:-1][np.diff(at) > 0]] = True
+    starts = np.flatnonzero(begins)
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.diff(np.searchsorted(starts, at))
 
-NAMES = ["portion", "id", "places", "place", "word"]
 
+def _lists(values: list[list[int]]) -> pa.Array:
+    return pa.array(values, pa.large_list(pa.uint32()))
 
-def _segment(model: bytes, cut: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """The ids of each distinct word and what they decode to."""
 
+def _encode(model: bytes, cut: bool, begin: bool, end: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         mark = pieces.encode("a ")[len(pieces.encode("a")) :]  # a marker without a word
-        for batch in batches:
-            ids = [pieces.encode(w) if w or not cut else mark for w in batch["word"].to_pylist()]
-            texts = [pieces.decode(i) for i in ids]
-            yield pa.record_batch({"word": batch["word"], "ids": pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary()), "decoded": pa.array(texts, pa.string())})
-
-    return run
-
-
-def _join(begin: list[int], end: list[int]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Each document's ids and decoded text, put together from its words."""
-    begin, end = (np.array(ids, "<u4").tobytes() for ids in (begin, end))
-
-    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["place"].to_numpy())
-        ids, texts = (words[c].take(pa.array(order)).to_pylist() for c in ("ids", "decoded"))
-        encoded, decoded = [], []
-        for places in docs["places"].to_pylist():
-            places = np.frombuffer(places, "<i4").tolist()
-            encoded.append(b"".join([begin, *map(ids.__getitem__, places), end]))
-            decoded.append(" ".join(map(texts.__getitem__, places)))
-        columns = {"id": docs["id"], "ids": pa.array(encoded, pa.binary()), "decoded": pa.array(decoded, pa.string())}
-        return pa.table(columns)
+        around = [[pieces.bos_id()] if begin else [], [pieces.eos_id()] if end else []]
+        for portion in portions(batches):
+            words, counts = marked_words(portion["text"].combine_chunks(), cut)
+            distinct = [w[1:] for w in words.dictionary.to_pylist()]
+            ids = [found if w else mark for w, found in zip(distinct, pieces.encode(distinct, num_threads=1))]
+            texts = pa.array([" " + t for t in pieces.decode(ids, num_threads=1)], pa.large_string())
+
+            # Each document's words stand between the places of its begin and end ids.
+            edges = np.concatenate([[0], np.cumsum(counts)])
+            first, last = edges[:-1] + 2 * np.arange(len(counts)), edges[1:] + 2 * np.arange(len(counts)) + 1
+            places = np.full(len(words) + 2 * len(counts), -1)
+            places[first], places[last] = len(ids), len(ids) + 1
+            places[places < 0] = words.indices.to_numpy()
+            encoded = _lists(ids + around).take(pa.array(places))
+            ends = 4 * encoded.offsets.to_numpy()[np.append(first, len(places))]
+            binary = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), encoded.values.buffers()[1]])
+
+            decoded = texts.take(words.indices)
+            ends = np.frombuffer(decoded.buffers()[1], np.int64)[edges] if len(decoded) else np.zeros(len(edges), np.int64)
+            decoded = pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(ends), decoded.buffers()[2]])
+            for part in range(0, len(counts), SENT_ROWS):
+                rows = slice(part, part + SENT_ROWS)
+                text = pc.utf8_slice_codeunits(decoded[rows], 1)  # the leading space that was added
+                yield pa.record_batch({"id": portion["id"].combine_chunks()[rows], "ids": binary[rows].cast(pa.binary()), "decoded": text.cast(pa.string())})
 
     return run
 
@@ -124,22 +113,12 @@ def encode_pieces(docs: DataFrame, model_file: str, begin: bool = True, end: boo
     empty.  Rows with a null or repeated id each keep their own result.  Under a vocabulary with pieces that
     cross words, or a model that changes texts first, each distinct text counts as one word.
     """
-    spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(docs.sparkSession)
     with open(model_file, "rb") as file:
         model = file.read()
-    pieces = load_pieces(model)
-    cut = cuts_at_marks(pieces)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    read = saved(texts.mapInArrow(_read(cut), READ), "portions")
-    lists = read.where("places is null").select("portion", "place", "word")
-    table = saved(lists.select("word").distinct().mapInArrow(_segment(model, cut), "word string, ids binary, decoded string"), "words")
-
-    words = lists.join(table, "word").select(F.col("portion").alias("list"), "place", "ids", "decoded")
-    rows = read.where("places is not null").select("portion", "id", "places")
-    around = [pieces.bos_id()] if begin else [], [pieces.eos_id()] if end else []
-    joined = rows.groupBy("portion").cogroup(words.groupBy("list")).applyInArrow(_join(*around), "id long, ids binary, decoded string")
-    return joined.withColumnRenamed("id", id_col)
+    encoded = texts.mapInArrow(_encode(model, cuts_at_marks(load_pieces(model)), begin, end), "id long, ids binary, decoded string")
+    return encoded.withColumnRenamed("id", id_col)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
