@@ -22,7 +22,7 @@ from assistlog.llm.words import text_bytes, text_slices
 from assistlog.llm.working import small_batches
 
 MARK = "▁"
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 8 << 20
 SENT_ROWS = 1_000
 PROBE = "  Ａ\t ﬁ é  "  # a full-width letter, a ligature and a combining accent, which normalisation would change
 
