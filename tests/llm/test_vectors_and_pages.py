@@ -122,13 +122,29 @@ def test_a_joined_model_scores_like_a_held_one(spark, monkeypatch):
 
 
 def test_sequences_that_no_text_had_are_judged_by_their_context(spark):
-    counts = [(b"abcde", 3, 0), (b"abcdf", 1, 4), (b"xbcde", 0, 2)]
-    table = spark.createDataFrame([(int.from_bytes(g, "big"), t, o) for g, t, o in counts], "gram long, toxic long, ordinary long")
-    model = toxicity._differences(table).orderBy("key").toPandas()
+    counts = [(b"abcde", 1, 3, 0), (b"abcdf", 2, 2, 4), (b"xbcde", 2, 0, 2)]
+    rows = [(int.from_bytes(g, "big"), f, t, o) for g, f, t, o in counts]
+    model = toxicity._differences(spark.createDataFrame(rows, "gram long, fold long, toxic long, ordinary long")).toArrow()
     grams = np.array([int.from_bytes(g, "big") for g in (b"abcdz", b"xbcdz", b"qqqqq")])
-    # After "abcd", toxic texts save 0.75 * 2 / 4 and ordinary ones 0.75 * 1 / 4; after "xbcd", 1 and 0.75 / 2.
-    found = toxicity._look_up(grams, model["key"].to_numpy(), model["difference"].to_numpy())
-    assert found == pytest.approx([np.log(2), np.log(2 / 0.75), 0])
+    found = toxicity._look_up(grams, *toxicity._held(model))
+    # After "abcd", toxic texts save 2 * 1.5 / 5 and ordinary ones 1.5 / 4; after "xbcd", all and 1.5 / 2.
+    assert found[:, 0] == pytest.approx([np.log(0.6 / 0.375), np.log(1 / 0.75), 0])
+    # Without the counts of fold 2, only toxic texts have "abcd", and none has "xbcd".
+    assert found[:, 2] == pytest.approx([np.log(0.5), 0, 0])
+
+
+def test_learned_and_new_documents_are_scored_alike(spark):
+    rows, marks = labelled(1000)
+    got = score_toxicity(documents(spark, rows), spark.createDataFrame(marks, "doc_id long, toxic int")).collect()
+    for held_out in (True, False):
+        toxic = [r.predicted for r in got if r.held_out == held_out and r.doc_id % 4 == 0]
+        clean = [r.predicted for r in got if r.held_out == held_out and r.doc_id % 4]
+        assert sum(toxic) >= 0.95 * len(toxic) and sum(clean) <= 0.03 * len(clean)
+
+
+def test_the_two_highest_words():
+    best, second = toxicity._two_highest(np.array([1.0, 5, 5, 2, 7, 3, 9]), np.array([0, 4, 5]))
+    assert best.tolist() == [5, 7, 9] and second.tolist() == [5, -np.inf, 3]
 
 
 @pytest.mark.parametrize("marks", [[], [(1, 0), (2, 0)], [(1, None)]])
