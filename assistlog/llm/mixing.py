@@ -1,9 +1,9 @@
 """Interleaves the documents of several sources at target weights by Pfair scheduling.
 
-Each source gives its documents in blocks.  Its weight sets when a block is released and by when it must have come; of
-the released blocks, the one with the earliest deadline is next.  At every point, each source that still has documents
-is less than one block from its target.  Weights are multiples of one part in a period, after which the schedule repeats: one period is
-computed, and a document's place follows from its number within its source.
+Each source gives its documents in blocks.  Its exact weight sets when a block is released and by when it must have come; of
+the released blocks, the one with the earliest deadline is next.  So at every point, each source that still has documents
+is less than one block from its target.  The whole schedule is computed before the documents are numbered.  It stays small because blocks
+grow with the collection.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -19,71 +20,68 @@ from pyspark.sql import functions as F
 from assistlog.llm.working import small
 
 BLOCK_ROWS = 64
-PERIOD = 1000
-PART_ROWS = 50_000
+MOST_BLOCKS = 200_000
+PART_ROWS = 10_000
 
 
-def quotas(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
-    """Blocks of each source in a period, at least one, adding up to ``period``."""
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    whole = {s: int(x) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (whole[s] - exact[s], s is None, s or ""))
-    for s in order[: free - sum(whole.values())]:
-        whole[s] += 1
-    return {s: n + 1 for s, n in whole.items()}
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float] | None = None) -> dict[str | None, list[int]]:
+    """The slot of each block of each source: earliest deadline first among released blocks.
 
-
-def schedule(blocks: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks in one period: earliest deadline first among released blocks."""
-    period = sum(blocks.values())
+    Weights are taken as they are, without rounding; by default they are the numbers of blocks.  Slots stay free where a source has run out.
+    """
     names = list(blocks)
-    waiting = [(0, k, 0) for k in range(len(names))]
-    heapq.heapify(waiting)
+    exact = [Fraction((weights or blocks)[s]) for s in names]
+    scale = lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    waiting = [(0, k, 0) for k in range(len(names)) if blocks[names[k]]]
     ready: list[tuple[int, int, int]] = []
     slots: dict[str | None, list[int]] = {s: [] for s in names}
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             _, k, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-int(-Fraction((j + 1) * period, blocks[names[k]]) // 1), k, j))
+            heapq.heappush(ready, (-(-(j + 1) * total // parts[k]), k, j))
         _, k, j = heapq.heappop(ready)
         slots[names[k]].append(slot)
         if j + 1 < blocks[names[k]]:
-            heapq.heappush(waiting, ((j + 1) * period // blocks[names[k]], k, j + 1))
+            heapq.heappush(waiting, ((j + 1) * total // parts[k], k, j + 1))
+        slot += 1
     return slots
 
 
 def mix_order(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_rows: int = BLOCK_ROWS, id_col: str = "doc_id", source_col: str = "source"
 ) -> DataFrame:
-    """``docs`` with ``block`` (the document's block in its source) and ``mix_position``, by which to sort them.
+    """``docs`` with ``mix_block`` (the document's block in its source) and ``mix_position``, by which to sort them; columns of these names are replaced.
 
     ``weights`` gives positive target weights; sources that it lacks, and all of them by default, weigh the square root of their count, so that
     a large source doesn't drown the others.  A null source is a source of its own.  Positions are distinct and
-    leave gaps where a source has run out.  No document is dropped or repeated.  The driver holds the sources' names and counts.
+    leave gaps where a source has run out.  Blocks have ``block_rows`` documents, or more where that would make over ``MOST_BLOCKS``.
+    No document is dropped or repeated.  The driver holds the sources' names and counts and the blocks' slots.
     """
+    spark = docs.sparkSession
     counts = {r[0]: r[1] for r in docs.groupBy(source_col).count().collect()}
-    wanted = {s: float((weights or {}).get(s, n**0.5)) for s, n in counts.items()}
-    blocks = quotas(wanted, max(PERIOD, 10 * len(wanted))) if wanted else {}
-    plan = docs.sparkSession.createDataFrame([(s, slots) for s, slots in schedule(blocks).items()], "_source string, _slots array<int>")
-    period, parts = sum(blocks.values()), max(1, -(-sum(counts.values()) // PART_ROWS))
-
-    source = F.col(source_col).alias("_source")
-    rows = docs.withColumn("_hash", F.xxhash64(F.lit("mix"), id_col)).withColumn("_part", F.pmod("_hash", F.lit(parts)))
-    before = F.sum("count").over(W.partitionBy("_source").orderBy("_at")) - F.col("count")
-    starts = rows.groupBy(source, F.col("_part").alias("_at")).count().select("_source", "_at", before.alias("_before"))
-    starts = starts.join(F.broadcast(plan.withColumnRenamed("_source", "_name")), F.col("_source").eqNullSafe(F.col("_name"))).drop("_name")
-
-    within = F.row_number().over(W.partitionBy(source_col, "_part").orderBy("_hash", id_col)) - 1
-    rows = rows.withColumn("_row", within).join(
-        small(starts), F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_at"))
-    )
-    number = F.col("_before") + F.col("_row")
-    rows = rows.withColumn("block", F.floor(number / block_rows)).withColumn("_row", number % block_rows)
-    quota = F.size("_slots")
-    slot = F.floor(F.col("block") / quota) * period + F.element_at("_slots", (F.col("block") % quota + 1).cast("int"))
-    return rows.select(*docs.columns, "block", (slot * block_rows + F.col("_row")).alias("mix_position"))
+    total = sum(counts.values())
+    block_rows = max(block_rows, -(-total // MOST_BLOCKS))
+    slots = schedule({s: -(-n // block_rows) for s, n in counts.items()}, {s: (weights or {}).get(s, n**0.5) for s, n in counts.items()}) if counts else {}
+    plan = spark.createDataFrame([(s, k, found) for k, (s, found) in enumerate(slots.items())], "name string, code int, slots array<long>")
+    codes, plan = F.broadcast(plan.select("name", "code")), plan.select("code", F.posexplode("slots").alias("mix_block", "slot"))
+    parts = max(1, -(-total // PART_ROWS))
+
+    kept = [c for c in docs.columns if c not in ("mix_block", "mix_position")]
+    hashed = F.xxhash64(F.lit("mix"), id_col)
+    rows = docs.select(F.struct(*kept).alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"), hashed.alias("hash"))
+    rows = rows.join(codes, F.col("source").eqNullSafe(F.col("name"))).withColumn("part", F.pmod("hash", F.lit(parts)))
+    before = F.sum("count").over(W.partitionBy("code").orderBy("part")) - F.col("count")
+    starts = rows.groupBy("code", "part").count().select("code", "part", before.alias("before"))
+
+    within = F.row_number().over(W.partitionBy("code", "part").orderBy("hash", "id")) - 1
+    rows = rows.withColumn("within", within).join(small(starts), ["code", "part"]).withColumn("number", F.col("before") + F.col("within"))
+    rows = rows.withColumn("mix_block", F.floor(F.col("number") / block_rows).cast("int")).join(F.broadcast(plan), ["code", "mix_block"])
+    return rows.select("row.*", "mix_block", (F.col("slot") * block_rows + F.col("number") % block_rows).alias("mix_position"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

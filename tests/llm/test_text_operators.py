@@ -185,6 +185,26 @@ def test_schedule_stays_within_one_block_of_every_weight():
             assert abs(sum(x < t for x in slots[name]) - share * t / 100) < 1
 
 
+def test_schedule_keeps_uneven_weights_over_many_blocks():
+    weights = {"a": 0.5, "b": 7**0.5 / 10, "c": 0.001, "d": 0.2}
+    total = sum(weights.values())
+    slots = schedule({s: int(100_000 * w / total) for s, w in weights.items()}, weights)
+    for name, found in slots.items():
+        share, at = weights[name] / total, np.array(found)
+        # A block begins when fewer than one more than its target have come, and ends before one is missing.
+        before = np.arange(len(at))
+        assert (np.diff(at) > 0).all() and (before - share * at < 1).all() and (share * (at + 1) - before - 1 < 1).all()
+        assert (share * at - before < 1).all() and (before + 1 - share * (at + 1) < 1).all()
+
+
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["block", "_hash", "_part", "_row", "row", "part", "code", "name", "number", "slot", "before", "hash", "id"]
+    docs = spark.createDataFrame([(k, f"s{k % 3}", *(f"{n}{k}" for n in names)) for k in range(50)], ["doc_id", "source", *names])
+    mixed = mix_order(docs)
+    assert mixed.columns == [*docs.columns, "mix_block", "mix_position"]
+    assert sorted(r[:-2] for r in mixed.collect()) == sorted(map(tuple, docs.collect()))
+
+
 def test_mix_follows_the_weights_and_keeps_all_rows(spark):
     docs = documents(spark, [(k, "x") for k in range(3000)])
     rows = mix_order(docs, {"s0": 2, "s1": 1, "s2": 1, None: 1}, block_rows=4).collect()

@@ -162,7 +162,9 @@ def test_pipeline_stages(spark):
     docs, ids = spark.read.parquet(f"{folder}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES:
         columns = docs.columns
+        others = {(r.doc_id, r.lang, r.source, r.block, r.row, r.label) for r in docs.collect()}
         docs = corpus_pipeline.saved(stage(spark, docs, folder), "stage")
+        assert name == "packing" or {(r.doc_id, r.lang, r.source, r.block, r.row, r.label) for r in docs.collect()} <= others
         ids.append({r.doc_id for r in docs.select("doc_id").collect()})
         assert name == "packing" or docs.columns == columns
     toxic, copies, passages, mixed, packed = ids
