@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assistlog.llm.tokens import load, read_definition, word_tokens
-from assistlog.llm.working import only_ids, saved, small
+from assistlog.llm.working import saved, small
 from assistlog.session import scratch_dir
 from assistlog.sources.files import FileStore
 
@@ -62,8 +62,7 @@ def count_tokens(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"), F.col(text_col).alias("text"))
     keyed = saved(texts.select("id", "doc", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), _digest(F.col("text"), by_word).alias("digest")), "digests")
     missing = saved(keyed.groupBy("digest").agg(F.min("doc").alias("doc")).join(known, "digest", "left_anti"), "missing")
-    found = only_ids(texts, missing.select("doc").distinct(), "doc").withColumn("digest", _digest(F.col("text"), by_word))
-    found = found.join(small(missing), ["doc", "digest"], "left_semi")  # an id may have several texts
+    found = texts.withColumn("digest", _digest(F.col("text"), by_word)).join(small(missing), ["doc", "digest"], "left_semi")
     counted = found.select("text", "digest").mapInArrow(_encode(definition, by_word), COUNTS)
     counted.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(store)
 
