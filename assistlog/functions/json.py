@@ -46,6 +46,16 @@ def parse_json(text: Column | str) -> Column:
     return _with_parsed(text, lambda v: v)
 
 
+_NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(text: Column) -> Column:
+    """JSON text with every number outside its strings put in quotes, so that reading it keeps its spelling: Spark reads ``1.50`` as ``1.5``.
+
+    Text that is no JSON document before this step must be told apart first: quotes hide a malformed number."""
+    return F.regexp_replace(text, _NUMBERS, '$1"$2"')
+
+
 def with_json(df: DataFrame, column: str, alias: str = "payload") -> DataFrame:
     """Adds ``alias``: the JSON text of ``column`` parsed into a VARIANT once per row.
 

@@ -1,9 +1,13 @@
-"""String helpers: resource path segments and the host of a URI."""
+"""String helpers: resource path segments, the host of a URI and text made comparable."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Host of a URI: an optional scheme or "//", optional user info, then a bracketed IPv6
 # literal or everything up to the first "/", "?", "#" or ":".  It accepts URIs that a strict
@@ -21,6 +25,17 @@ def strip_space(s: Column) -> Column:
     return F.regexp_replace(s, r"^\s+|\s+$", "")
 
 
+@F.arrow_udf(T.StringType())
+def composed(s: pa.Array) -> pa.Array:
+    """``s`` in Unicode form NFC, which neither Spark nor Arrow can make (Arrow's own function leaves letters decomposed)."""
+    return pa.array([None if text is None else unicodedata.normalize("NFC", text) for text in s.to_pylist()], pa.string())
+
+
+def folded(s: Column) -> Column:
+    """``s`` in lower case and form NFC, each run of Unicode white space one space, none at either end."""
+    return F.trim(F.regexp_replace(composed(F.lower(s)), r"(?U)\s+", " "))
+
+
 def uri_host(uri: Column) -> Column:
     """Best-effort host of a URI, case kept; NULL when none can be found."""
     return F.nullif(F.regexp_extract(strip_space(uri), URI_HOST_PATTERN, 1), F.lit(""))

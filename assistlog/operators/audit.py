@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assistlog.functions import sql_text as _sql
@@ -17,6 +17,7 @@ from assistlog.schema import (
     TRACE_REQUEST_SUFFIX,
     TRACE_RESPONSE_SUFFIX,
 )
+from assistlog.functions.calendar import utc_day
 from assistlog.functions.json import map_label
 from assistlog.operators.events import latency_ms
 
@@ -117,6 +118,29 @@ def receive_delay_audit(logs: DataFrame, lookback_hours: float = 3) -> DataFrame
     )
 
 
+def missed_rows(logs: DataFrame, lookback_hours: float = 3) -> DataFrame:
+    """What hourly archive runs with this lookback would never store, per log source and day: distinct log keys,
+    those missed, and the smallest lookback in whole seconds that would have stored them all.
+
+    ``logs`` are the rows the archive keeps.  A row is seen by the first run at or after its receipt.  The very first run
+    stores all it sees; each later one looks back from the latest time stored so far, capped at its own hour.  The latest
+    row seen is always stored, whatever the lookback, so every run's watermark is the running maximum of all
+    times seen before it: one row per hour, and no run has to be replayed.  Rows without a time or a receipt are left out."""
+    hour = F.call_function("div", F.unix_micros("receive_timestamp") + 3_599_999_999, F.lit(3_600_000_000))
+    rows = logs.where(F.col("timestamp").isNotNull() & F.col("receive_timestamp").isNotNull())
+    rows = rows.select(log_source_kind(logs).alias("source"), *LOG_KEY, F.unix_micros("timestamp").alias("_at"), hour.alias("_hour"))
+    before = F.max("latest").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+    runs = rows.groupBy("_hour").agg(F.max("_at").alias("latest"))
+    runs = runs.select("_hour", F.when(before.isNotNull(), F.least(before, F.col("_hour") * 3_600_000_000)).alias("_watermark"))
+    behind = F.greatest(F.coalesce(F.col("_watermark") - F.col("_at"), F.lit(0)), F.lit(0))
+    keys = rows.join(runs, "_hour").groupBy("source", *LOG_KEY).agg(F.min(behind).alias("_behind"))
+    return keys.groupBy("source", utc_day("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("_behind") > int(lookback_hours * 3_600_000_000)).alias("missed_keys"),
+        F.max(F.call_function("div", F.col("_behind") + 999_999, F.lit(1_000_000))).alias("needed_lookback_sec"),
+    )
+
+
 # -- DuckDB reference SQL over the raw tables (see assistlog.functions.sql_text) ----------------
 
 _OTHERS = "severity, trace, span_id, labels, resource, json_payload, text_payload"
@@ -197,3 +221,24 @@ SELECT source, count(*) AS rows, count(*) FILTER (WHERE delay_ms > 10800000) AS
        count(*) FILTER (WHERE delay_ms < 0) AS received_before_logged, max(delay_ms) AS max_delay_ms,
        source IN ('activity', 'trace_request', 'trace_response', 'api_errors', 'guardrail_end_user') AS archived
 FROM s GROUP BY source"""
+
+ARCHIVE_MISSED_ROWS_SQL = f"""WITH {_sql.RAW},
+seen AS (
+  SELECT CASE
+           WHEN suffix(log_name, 'gemini_enterprise_user_activity') THEN 'activity'
+           WHEN suffix(log_name, 'gen_ai.user.message') THEN 'trace_request'
+           WHEN suffix(log_name, 'gen_ai.choice') THEN 'trace_response'
+           WHEN suffix(log_name, 'api_errors') THEN 'api_errors'
+           ELSE 'guardrail_end_user' END AS source,
+         log_name, timestamp, insert_id, epoch_us(timestamp) AS at, (epoch_us(receive_timestamp) + 3599999999) // 3600000000 AS run
+  FROM raw WHERE {_sql.ALLOWED}
+),
+rows AS (
+  SELECT s.*, CASE WHEN run = (SELECT min(run) FROM seen) THEN 0
+                   ELSE greatest(least((SELECT max(e.at) FROM seen e WHERE e.run < s.run), s.run * 3600000000) - s.at, 0) END AS behind
+  FROM seen s
+),
+keys AS (SELECT source, timestamp, min(behind) AS behind FROM rows GROUP BY source, log_name, timestamp, insert_id)
+SELECT source, {_sql.day('timestamp')} AS day, count(*) AS keys, count(*) FILTER (WHERE behind > 10800000000) AS missed_keys,
+       max((behind + 999999) // 1000000) AS needed_lookback_sec
+FROM keys GROUP BY ALL"""

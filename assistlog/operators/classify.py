@@ -19,7 +19,7 @@ from assistlog.functions import sql_text as _sql
 from pyspark.sql import types as T
 
 from assistlog.functions.calendar import utc_day
-from assistlog.functions.json import json_scalar, with_json
+from assistlog.functions.json import json_scalar, numbers_as_text, parse_json, with_json
 from assistlog.functions.numeric import pct
 from assistlog.operators.events import activity_rows, query_events, query_scalar, question_text
 from assistlog.schema import ELIDED, INTENTS, LOG_KEY, NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
@@ -189,9 +189,11 @@ def strip_fences(reply: F.Column) -> F.Column:
 
 def parse_labels(replies: DataFrame, reply_column: str = "reply") -> DataFrame:
     """Topic, intent and sentiment from raw replies.  A reply that does not parse as JSON
-    keeps its row with NULL labels; values are not checked against the vocabulary."""
+    keeps its row with NULL labels; values are not checked against the vocabulary.  Numbers keep
+    their spelling."""
     stripped = replies.select("timestamp", utc_day("timestamp").alias("day"), strip_fences(F.col(reply_column)).alias("_body"))
-    return with_json(stripped, "_body", "_v").select(
+    spelled = stripped.withColumn("_body", F.when(parse_json("_body").isNotNull(), numbers_as_text(F.col("_body"))))
+    return with_json(spelled, "_body", "_v").select(
         "timestamp",
         "day",
         json_scalar(F.col("_v"), "$.topic").alias("topic"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from assistlog.functions import sql_text as _sql
 from assistlog.operators.grounding import SOURCE_COUNT_CTES as _SOURCE_COUNT_CTES
+from assistlog.functions.text import folded
 from assistlog.operators.events import (
     answer_state,
     answer_text,
@@ -55,6 +56,24 @@ def user_questions(activity: DataFrame) -> DataFrame:
     )
 
 
+def knowledge_gaps(activity: DataFrame) -> DataFrame:
+    """Questions with at least one answer that cites no source: how often each is asked, by how many users,
+    and how often without a source.  Questions that differ only in case, white space or the composition of letters are one."""
+    payload = F.col("payload")
+    turns = turn_events(activity).select(
+        question_text(payload).alias("question"), "user_id", (source_count(payload) == 0).alias("unsourced")
+    )
+    # Equal questions are counted together before Python sees them.
+    asked = turns.where("question is not null").groupBy("question", "user_id").agg(F.count(F.lit(1)).alias("asked"), F.count_if("unsourced").alias("unsourced"))
+    return (
+        asked.withColumn("question", folded(F.col("question")))
+        .where("question <> ''")
+        .groupBy("question")
+        .agg(F.sum("asked").alias("asked"), F.count_distinct("user_id").alias("users"), F.sum("unsourced").alias("unsourced"))
+        .where("unsourced > 0")
+    )
+
+
 def masked_question_detail(activity: DataFrame) -> DataFrame:
     """The question-and-answer drill-down with user and texts masked."""
     return mask_sensitive(user_questions(activity), enabled=True)
@@ -131,3 +150,20 @@ FROM uq"""
 SEARCH_QUERIES_SQL = f"""{_sql.ARCHIVED_ACTIVITY}
 SELECT timestamp, day, engine_id, user_id, {_sql.scalar('j', '$.request.query')} AS query_text, trace
 FROM activity WHERE method = 'Search'"""
+
+_SPACE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+_REFS = "'$.groundedContent.textGroundingMetadata.references'"
+
+KNOWLEDGE_GAPS_SQL = f"""{_sql.ARCHIVED_ACTIVITY},
+turns AS (SELECT row_number() OVER () AS rid, * FROM activity WHERE method = 'StreamAssist'),
+{QA_TEXT_CTES},
+cited AS (
+  SELECT rid, sum(json_array_length(r, {_REFS})) AS sources FROM reps WHERE json_type(r, {_REFS}) = 'ARRAY' GROUP BY rid
+),
+asked AS (
+  SELECT trim(regexp_replace(nfc_normalize(lower(qa.question_text)), '{_SPACE}', ' ', 'g')) AS question, user_id, coalesce(sources, 0) AS sources
+  FROM qa LEFT JOIN cited USING (rid)
+)
+SELECT question, count(*) AS asked, count(DISTINCT user_id) AS users, count(*) FILTER (WHERE sources = 0) AS unsourced
+FROM asked WHERE question <> '' GROUP BY question HAVING unsourced > 0"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assistlog.operators import audit
 from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
 from assistlog.session import scratch_dir
 from assistlog.sources.archive import (
@@ -36,6 +37,11 @@ def archive_lookback_rows(spark: SparkSession, data_dir: str, params: ReportPara
     return lookback_rows(tables.raw_logs(), watermark, params.lookback_hours)
 
 
+def archive_missed_rows(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per log source and day, the rows that hourly archive runs would never store, and the lookback that would have stored them."""
+    return audit.missed_rows(allow_list(LogTables(spark, data_dir).raw_logs()), params.lookback_hours)
+
+
 def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive's whole history, as stored."""
     return log_source_all(LogTables(spark, data_dir).log_archive())

@@ -150,6 +150,9 @@ class Dashboard:
     def _user_questions(self):
         return detail.user_questions(self.activity)
 
+    def _knowledge_gaps(self):
+        return detail.knowledge_gaps(self.activity)
+
     def _masked_question_detail(self):
         return detail.masked_question_detail(self.activity)
 

@@ -66,7 +66,7 @@ def classify_merge(
         labels = label_questions(raw_logs, store.read(), model, params)
         fresh = store.read().select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
         inserted = labels.join(fresh, "timestamp", "left_anti").checkpoint(eager=True)
-        store.append(inserted)
+        store.append(inserted, token)
         return inserted
     finally:
         store.unlock(token)

@@ -112,6 +112,10 @@ def masked_question_detail(spark: SparkSession, data_dir: str, params: ReportPar
     """The question-and-answer drill-down with personal text masked."""
     return Dashboard.from_tables(spark, data_dir, params).view("masked_question_detail")
 
+def knowledge_gaps(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Questions that the assistant answers without citing sources, and how often and by how many users each is asked."""
+    return Dashboard.from_tables(spark, data_dir, params).view("knowledge_gaps")
+
 def search_queries(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """One row per search with its query text."""
     return Dashboard.from_tables(spark, data_dir, params).view("search_queries")

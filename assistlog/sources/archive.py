@@ -34,9 +34,8 @@ from assistlog.schema import (
     TRACE_RESPONSE_SUFFIX,
 )
 from assistlog.sources.logs import with_declared_types
-from assistlog.sources.store import TableBusy, TableStore, conform
+from assistlog.sources.store import NO_VALUE, TableBusy, TableStore, conform
 
-NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows with a NULL partition value
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 ARCHIVED_SUFFIXES = [ACTIVITY_SUFFIX, TRACE_REQUEST_SUFFIX, TRACE_RESPONSE_SUFFIX, API_ERRORS_SUFFIX]
 
@@ -162,6 +161,11 @@ def log_source_all(archive: DataFrame) -> DataFrame:
     return archive
 
 
+def among(day: Column, days: list[dt.date | None]) -> Column:
+    """True for the given days, None among them standing for NULL."""
+    return day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days))
+
+
 class ArchiveStore(TableStore):
     """The archive on disk: Parquet partitioned by ``log_date``, clustered by log name and
     time.  Besides the ``TableStore`` files, ``_pending_bound.json`` records the lookback
@@ -186,7 +190,7 @@ class ArchiveStore(TableStore):
     def watermark(self, now: dt.datetime) -> int | None:
         """Latest stored timestamp capped at ``now``, None for an archive without dated rows;
         only the newest day is scanned."""
-        days = [dt.date.fromisoformat(v) for v in self.partition_values() if v != NO_DATE]
+        days = [dt.date.fromisoformat(v) for v in self.partition_values() if v != NO_VALUE]
         if not days:
             return None
         newest = self.read().where(F.col(PARTITION_COLUMN) == F.lit(max(days)))
@@ -201,8 +205,7 @@ class ArchiveStore(TableStore):
     def on_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that occur in ``rows``; no other partition is read."""
         days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-        day = F.col(PARTITION_COLUMN)
-        return self.read().where(day.isin([d for d in days if d is not None]) | (day.isNull() & F.lit(None in days)))
+        return self.read().where(among(F.col(PARTITION_COLUMN), days))
 
     def merge(self, logs: DataFrame, now: dt.datetime, lookback_hours: float = 3) -> DataFrame:
         """One archive run; returns the inserted rows.
@@ -228,7 +231,7 @@ class ArchiveStore(TableStore):
             candidates = archive_rows(since(logs, bound))
             inserted = conform(new_rows(candidates, self.read(), bound), self.schema())
             inserted = inserted.checkpoint(eager=True)
-            self.append(inserted)
+            self.append(inserted, token)
             self.files.delete(self._bound_file)
             return inserted
         finally:

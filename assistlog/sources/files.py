@@ -80,6 +80,11 @@ class FileStore:
             for status in self._fs.listStatus(self._path(path))
         )
 
+    def list_files(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return [str(status.getPath().getName()) for status in self._fs.listStatus(self._path(path)) if status.isFile()]
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []

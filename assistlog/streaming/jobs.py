@@ -63,7 +63,7 @@ def archive_batch(spark: SparkSession, archive_path: str, batch: DataFrame) -> N
     try:
         store.widen(batch.schema)
         fresh = new_rows(rows, store.on_days_of(rows))
-        store.append(conform(fresh, store.schema()))
+        store.append(conform(fresh, store.schema()), token)
     finally:
         store.unlock(token)
         rows.unpersist()
@@ -95,7 +95,7 @@ def classify_batch(
     try:
         labels = label_questions(batch, store.read(), model, params)
         fresh = store.read().select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
-        store.append(labels.join(fresh, "timestamp", "left_anti"))
+        store.append(labels.join(fresh, "timestamp", "left_anti"), token)
     finally:
         store.unlock(token)
 

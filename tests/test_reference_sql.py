@@ -45,6 +45,8 @@ CASES = {
     "user_activity_detail": (views.user_activity_detail, detail.USER_ACTIVITY_DETAIL_SQL),
     "user_questions": (views.user_questions, detail.USER_QUESTIONS_SQL),
     "masked_question_detail": (views.masked_question_detail, detail.MASKED_QUESTION_DETAIL_SQL),
+    "knowledge_gaps": (views.knowledge_gaps, detail.KNOWLEDGE_GAPS_SQL),
+    "archive_missed_rows": (archive.archive_missed_rows, audit.ARCHIVE_MISSED_ROWS_SQL),
     "search_queries": (views.search_queries, detail.SEARCH_QUERIES_SQL),
     "kpi_daily_queries": (raw.kpi_daily_queries, kpi.KPI_DAILY_QUERIES_SQL),
     "kpi_queries_by_method": (raw.kpi_queries_by_method, kpi.KPI_QUERIES_BY_METHOD_SQL),
