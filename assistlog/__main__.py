@@ -1,6 +1,7 @@
 """Command line: run a saved report, an archive run or a refresh on a folder of tables.
 
     python -m assistlog report daily_queries --data /data/assistant [--out /reports/daily_queries]
+    python -m assistlog report daily_queries --archive /warehouse/log_archive [--days 28]
     python -m assistlog archive --raw /logs/raw --archive /warehouse/log_archive
     python -m assistlog refresh --raw /logs/raw --archive /warehouse/log_archive \\
         --topics /warehouse/content_topics --out /reports
@@ -54,6 +55,17 @@ def _params(args) -> ReportParams:
     return ReportParams(now=dt.datetime.now(dt.timezone.utc))
 
 
+def _stored_view(spark, args, params: ReportParams):
+    from assistlog.plans.dashboard import Dashboard
+    from assistlog.sources import ArchiveStore
+
+    topics = spark.read.parquet(args.topics) if args.topics else None
+    dashboard = Dashboard.from_store(ArchiveStore(spark, args.archive), topics, params)
+    if args.days is not None:
+        dashboard = dashboard.during(params.now - dt.timedelta(days=args.days), None)
+    return dashboard.view(args.name)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="assistlog")
     parser.add_argument("--master", default=None, help="Spark master (default: the one the launcher sets)")
@@ -63,7 +75,11 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("list")
     rep = sub.add_parser("report")
     rep.add_argument("name", choices=sorted(REPORTS))
-    rep.add_argument("--data", required=True)
+    source = rep.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of tables; the archive is derived from the raw logs")
+    source.add_argument("--archive", help="stored archive; only for the dashboard's views")
+    rep.add_argument("--topics", default=None, help="label table, for label views over a stored archive")
+    rep.add_argument("--days", type=int, default=None, help="with --archive: only the last so many days")
     rep.add_argument("--out", default=None)
     arc = sub.add_parser("archive")
     arc.add_argument("--raw", required=True)
@@ -81,9 +97,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(args)
     params = _params(args)
     if args.command == "report":
-        fn = REPORTS[args.name]
-        takes_params = "params" in inspect.signature(fn).parameters
-        df = fn(spark, args.data, params) if takes_params else fn(spark, args.data)
+        if args.archive:
+            df = _stored_view(spark, args, params)
+        else:
+            fn = REPORTS[args.name]
+            takes_params = "params" in inspect.signature(fn).parameters
+            df = fn(spark, args.data, params) if takes_params else fn(spark, args.data)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:

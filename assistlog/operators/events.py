@@ -24,6 +24,7 @@ from assistlog.schema import (
     END_USER_CLIENT_PREFIX,
     GUARDRAIL_SUFFIX,
     MATCH_FOUND,
+    PARTITION_COLUMN,
     QUERY_METHODS,
     REQUEST_EVENT,
     RESPONSE_EVENT,
@@ -56,7 +57,7 @@ def activity_rows(logs: DataFrame) -> DataFrame:
         "insert_id",
         "receive_timestamp",
         "json_payload",
-        *(c for c in logs.columns if c == COPY_ORDER),
+        *(c for c in logs.columns if c in (COPY_ORDER, PARTITION_COLUMN)),
     )
     return (
         with_json(rows, "json_payload")

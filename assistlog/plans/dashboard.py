@@ -18,7 +18,8 @@ from assistlog.operators import agents, classify, detail, errors, grounding, rep
 from assistlog.operators.events import ACTIVITY_COLUMNS, activity_rows, guardrail_checks as typed_checks
 from assistlog.operators.events import end_user_checks, trace_events, trace_turns as typed_turns
 from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
-from assistlog.sources.archive import allow_list, archive_rows, first_copies, log_source, with_copy_order, with_log_date
+from assistlog.sources.activity import ActivityTable
+from assistlog.sources.archive import ArchiveStore, allow_list, archive_rows, first_copies, log_source, on_days, with_copy_order, with_log_date
 from assistlog.sources.logs import LogTables
 
 
@@ -26,11 +27,18 @@ class Dashboard:
     """Typed tables of the reporting window, built once and shared by the views."""
 
     def __init__(
-        self, archived: DataFrame, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS, copies: DataFrame | None = None
+        self,
+        archived: DataFrame,
+        topics: DataFrame | None,
+        params: ReportParams = DEFAULT_PARAMS,
+        copies: DataFrame | None = None,
+        typed: DataFrame | None = None,
     ):
         """``copies`` are the archived rows before repeats are dropped.  Typed tables are then read from
-        them, and repeats dropped afterwards, so only the fields that a view uses are shuffled."""
+        them, and repeats dropped afterwards, so only the fields that a view uses are shuffled.
+        ``typed`` are the archive's activity rows with parsed payloads, as ``ActivityTable`` keeps them."""
         self.copies = copies
+        self.typed = typed
         self.archived = archived
         self.topics = topics
         self.params = params
@@ -46,6 +54,18 @@ class Dashboard:
     def from_archive(cls, archive: DataFrame, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS):
         return cls(archive, topics, params)
 
+    @classmethod
+    def from_store(cls, store: ArchiveStore, topics: DataFrame | None, params: ReportParams = DEFAULT_PARAMS) -> "Dashboard":
+        """Over a stored archive and its table of parsed activity, which is brought up to date first."""
+        table = ActivityTable.beside(store)
+        table.follow(store)
+        return cls(store.read(), topics, params, typed=table.read())
+
+    def during(self, start: dt.datetime | None, end: dt.datetime | None) -> "Dashboard":
+        """The same reports over a range of days; a stored archive reads no other day."""
+        some = lambda rows: None if rows is None else on_days(rows, start, end)
+        return Dashboard(some(self.archived), self.topics, self.params, some(self.copies), some(self.typed))
+
     @cached_property
     def logs(self) -> DataFrame:
         return log_source(self.archived, self.params.now, self.params.window_days)
@@ -57,6 +77,8 @@ class Dashboard:
 
     @cached_property
     def activity(self) -> DataFrame:
+        if self.typed is not None:
+            return log_source(self.typed, self.params.now, self.params.window_days)
         return self._typed(activity_rows)
 
     @cached_property
@@ -232,7 +254,7 @@ class Dashboard:
     def _filtered_user_questions(self):
         start = self.params.now - dt.timedelta(days=self.params.control_days)
         return reports.apply_controls(
-            self._user_questions(), start=start, end=self.params.now, user_id=self.params.drilldown_user
+            self.during(start, self.params.now)._user_questions(), start=start, end=self.params.now, user_id=self.params.drilldown_user
         )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,30 +27,23 @@ def refresh_dashboard(
     refresh).  Returns one row per table with the rows archived by this run and the rows
     of each output.
 
-    The typed tables of the window are persisted for the duration of the refresh, so the
-    archive is scanned once, not once per view."""
-    inserted = ArchiveStore(spark, archive_path).merge(raw_logs, params.now, params.lookback_hours)
-    dashboard = Dashboard.from_archive(ArchiveStore(spark, archive_path).read(), topics, params)
-    cached = [dashboard.activity, dashboard.checks, dashboard.turns]
-    for df in cached:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    Activity comes from the archive's table of parsed payloads, and the other typed tables are
+    checkpointed once in the cluster's shared folder, so no view parses a payload and a lost executor takes nothing with it."""
+    store = ArchiveStore(spark, archive_path)
+    inserted = store.merge(raw_logs, params.now, params.lookback_hours)
+    dashboard = Dashboard.from_store(store, topics, params)
+    dashboard.checks = dashboard.checks.checkpoint()
+    dashboard.turns = dashboard.turns.checkpoint()
     names = VIEW_NAMES + LABEL_VIEW_NAMES + SCORECARD_NAMES
-    try:
-        # Fill the caches first, then write the small views as concurrent jobs so the
-        # cluster is not idle between them.
-        for df in cached:
-            df.count()
-
-        def write(name: str):
-            view = dashboard.view(name)
-            view.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-            return view.schema
-
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            schemas = dict(zip(names, pool.map(write, names)))
-    finally:
-        for df in cached:
-            df.unpersist()
+
+    def write(name: str):
+        view = dashboard.view(name)
+        view.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
+        return view.schema
+
+    # The small views are written as concurrent jobs, so the cluster is not idle between them.
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        schemas = dict(zip(names, pool.map(write, names)))
     counts = [inserted.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("archive_inserted").alias("table_name"), "row_count")]
     for name in names:
         written = spark.read.schema(schemas[name]).parquet(f"{output_dir.rstrip('/')}/{name}")

@@ -116,6 +116,16 @@ def since(logs: DataFrame, bound_micros: int | None) -> DataFrame:
     return logs.where(cond)
 
 
+def on_days(logs: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Rows of the UTC days from that of ``start`` to the last one that begins before ``end``; other days of a dated table are not read."""
+    day = F.col(PARTITION_COLUMN) if PARTITION_COLUMN in logs.columns else utc_date("timestamp")
+    if start is not None:
+        logs = logs.where(day >= F.lit((EPOCH + dt.timedelta(microseconds=to_micros(start))).date()))
+    if end is not None:
+        logs = logs.where(day <= F.lit((EPOCH + dt.timedelta(microseconds=to_micros(end) - 1)).date()))
+    return logs
+
+
 def archive_watermark(archive: DataFrame, now: dt.datetime) -> int:
     """Latest archived ``timestamp`` capped at ``now``, or the epoch for an empty archive,
     in epoch microseconds.  One small aggregate job returns it to the driver, where it

@@ -135,6 +135,9 @@ def test_a_table_without_partitions_is_replaced_whole(spark):
     store.create(spark.range(1).schema)
     store.append(spark.range(5))
     token = store.lock()
+    with pytest.raises(TableBusy):
+        store.replace(spark.range(3), [], "another run's token")
+    assert sorted(r.id for r in store.read().collect()) == [0, 1, 2, 3, 4]
     store.replace(spark.range(7, 9), [], token)
     store.append(spark.range(20, 21), token)
     store.unlock(token)
