@@ -71,10 +71,12 @@ def _differences(counts: DataFrame) -> DataFrame:
     what else may follow each context."""
     own = [F.sum(F.when(F.col("fold") == k, F.col(c)).otherwise(0)).alias(f"{c}{k}") for c in ("toxic", "ordinary") for k in range(FOLDS)]
     context, shorter = F.shiftright("gram", 8), F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
-    rows = counts.groupBy("gram").agg(*own, *(F.sum(c).alias(c) for c in ("toxic", "ordinary")))
-    rows = rows.select("*", context.alias("context"), shorter.alias("shorter"), F.shiftright(shorter, 8).alias("lower"))
-    rows = rows.withColumn("backoff", F.count("*").over(W.partitionBy("shorter")) / F.count("*").over(W.partitionBy("lower")))
-    around = W.partitionBy("context")
+    # All groups below agree in the letters between a sequence's first and last, so one shuffle by these serves them all.
+    rows = counts.withColumn("lower", F.shiftright(shorter, 8)).repartition("lower")
+    rows = rows.groupBy("lower", "gram").agg(*own, *(F.sum(c).alias(c) for c in ("toxic", "ordinary")))
+    rows = rows.select("*", context.alias("context"), shorter.alias("shorter"))
+    rows = rows.withColumn("backoff", F.count("*").over(W.partitionBy("lower", "shorter")) / F.count("*").over(W.partitionBy("lower")))
+    around = W.partitionBy("lower", "context")
     parts = {}
     for name in ("toxic", "ordinary"):
         for k in range(FOLDS):
