@@ -43,6 +43,11 @@ def utc_hour(ts: Column | str) -> Column:
     return _floor_div(F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR)
 
 
+def whole_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end``, rounded down."""
+    return _floor_div(F.unix_micros(_col(end)) - F.unix_micros(_col(start)), 1_000_000)
+
+
 def utc_weekday(ts: Column | str) -> Column:
     """Full English weekday name of the UTC day of ``ts``.  1970-01-01 was a Thursday."""
     names = F.array(*[F.lit(n) for n in WEEKDAYS])

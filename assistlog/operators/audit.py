@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from assistlog.schema import (
     ACTIVITY_SUFFIX,
     API_ERRORS_SUFFIX,
     CLIENT_LABEL_KEY,
+    ELIDED,
     END_USER_CLIENT_PREFIX,
     GUARDRAIL_SUFFIX,
     LOG_KEY,
@@ -98,6 +103,66 @@ def log_volume_audit(logs: DataFrame) -> DataFrame:
     )
 
 
+def _unrepeated(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError("a key is repeated")
+    return found
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
+def _value_type(value: object) -> str:
+    if isinstance(value, str):
+        return "masked" if value == ELIDED else "string"
+    return {dict: "object", list: "array", bool: "boolean", type(None): "null"}.get(type(value), "number")
+
+
+def payload_fields(text: str) -> set[tuple[str, str]]:
+    """Path and type of every value below the root of a JSON text; none for text that is no JSON or repeats a key within an object."""
+    try:
+        opened = [("", json.loads(text, object_pairs_hook=_unrepeated, parse_constant=_refuse, parse_int=float))]
+    except (ValueError, RecursionError):
+        return set()
+    found = set()
+    while opened:
+        above, value = opened.pop()
+        inside = value.items() if isinstance(value, dict) else (("*", v) for v in value) if isinstance(value, list) else ()
+        for key, below in inside:
+            path = f"{above}/{key}".encode("utf-8", "replace").decode()
+            found.add((path, _value_type(below)))
+            opened.append((path, below))
+    return found
+
+
+def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per source, path and type of each batch."""
+    for batch in batches:
+        seen = {}
+        for source, at, text in zip(batch["source"], batch["at"], batch["json_payload"]):
+            for field in payload_fields(text):
+                n, first, last = seen.get((source, *field), (0, at, at))
+                seen[source, *field] = n + 1, min(first, at), max(last, at)
+        yield pd.DataFrame([(*key, *counts) for key, counts in seen.items()], columns=["source", "path", "value_type", "n", "first", "last"])
+
+
+def payload_field_history(logs: DataFrame) -> DataFrame:
+    """Every field that each log source's payloads have held: its path, type, rows, and first and last day.
+
+    A path names the keys from the root, ``*`` for any place in an array; the type tells masked text from other text.  Fields that a
+    producer renames, moves or masks show as one path that ends and another that begins.  Payloads nest to any depth, which SQL
+    functions can't walk in one pass, so tasks walk them in Python and send on only counts."""
+    rows = logs.where("json_payload is not null").select(log_source_kind(logs).alias("source"), F.unix_micros("timestamp").alias("at"), "json_payload")
+    counted = rows.mapInPandas(_count_fields, "source string, path string, value_type string, n long, first long, last long")
+    return counted.groupBy("source", "path", "value_type").agg(
+        F.sum("n").alias("rows"),
+        utc_day(F.timestamp_micros(F.min("first"))).alias("first_day"),
+        utc_day(F.timestamp_micros(F.max("last"))).alias("last_day"),
+    )
+
+
 def receive_delay_audit(logs: DataFrame, lookback_hours: float = 3) -> DataFrame:
     """How late log rows arrive, per log source: rows, rows received more than the archive
     run's lookback after they were logged (a run that rescans only that far could miss

@@ -187,13 +187,14 @@ def strip_fences(reply: F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(reply, _LEADING_FENCE, ""), _TRAILING_FENCE, "")
 
 
-def parse_labels(replies: DataFrame, reply_column: str = "reply") -> DataFrame:
-    """Topic, intent and sentiment from raw replies.  A reply that does not parse as JSON
+def parse_labels(replies: DataFrame, reply_column: str = "reply", keep: Sequence[str] = ()) -> DataFrame:
+    """Topic, intent and sentiment from raw replies, after the columns named in ``keep``.  A reply that does not parse as JSON
     keeps its row with NULL labels; values are not checked against the vocabulary.  Numbers keep
     their spelling."""
-    stripped = replies.select("timestamp", utc_day("timestamp").alias("day"), strip_fences(F.col(reply_column)).alias("_body"))
+    stripped = replies.select(*keep, "timestamp", utc_day("timestamp").alias("day"), strip_fences(F.col(reply_column)).alias("_body"))
     spelled = stripped.withColumn("_body", F.when(parse_json("_body").isNotNull(), numbers_as_text(F.col("_body"))))
     return with_json(spelled, "_body", "_v").select(
+        *keep,
         "timestamp",
         "day",
         json_scalar(F.col("_v"), "$.topic").alias("topic"),
@@ -283,9 +284,9 @@ _INSTRUCTION_SQL = INSTRUCTION.replace("'", "''").replace("\n", "' || chr(10) ||
 CLASSIFICATION_PROMPTS_SQL = f"""WITH u AS ({UNCLASSIFIED_QUESTIONS_SQL})
 SELECT timestamp, day, '{_INSTRUCTION_SQL}' || substring(question_text, 1, {MAX_QUESTION_CHARS}) AS prompt FROM u"""
 
-_STRIPPED = r"regexp_replace(regexp_replace(reply, '^\s*```([jJ][sS][oO][nN])?', ''), '```\s*$', '')"
+STRIPPED_REPLY_SQL = r"regexp_replace(regexp_replace(reply, '^\s*```([jJ][sS][oO][nN])?', ''), '```\s*$', '')"
 
-PARSE_MODEL_REPLIES_SQL = f"""WITH s AS (SELECT timestamp, {_STRIPPED} AS body FROM model_replies),
+PARSE_MODEL_REPLIES_SQL = f"""WITH s AS (SELECT timestamp, {STRIPPED_REPLY_SQL} AS body FROM model_replies),
 v AS (SELECT timestamp, CASE WHEN json_valid(body) THEN body END AS doc FROM s)
 SELECT timestamp, {_sql.day('timestamp')} AS day, {_sql.scalar('doc', '$.topic')} AS topic,
        {_sql.scalar('doc', '$.intent')} AS intent, {_sql.scalar('doc', '$.sentiment')} AS sentiment

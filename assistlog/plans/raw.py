@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assistlog.operators import audit, classify, kpi, security
+from assistlog.operators import audit, classify, kpi, label_audit, security
 from assistlog.operators.events import end_user_checks
 from assistlog.operators.events import guardrail_checks as typed_checks
 from assistlog.plans.params import DEFAULT_PARAMS, ReportParams
@@ -127,3 +127,15 @@ def archive_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from assistlog.sources.archive import archive_rows
 
     return audit.archive_volume_by_day(archive_rows(_raw(spark, data_dir)))
+
+
+def label_coverage_daily(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Share of each day's questions with a stored label, and the age of the oldest one without."""
+    tables = LogTables(spark, data_dir)
+    return label_audit.label_coverage_daily(tables.raw_logs(), tables.content_topics(), params.now)
+
+
+def label_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored labels beside those of the recorded model replies to the same questions."""
+    tables = LogTables(spark, data_dir)
+    return label_audit.label_model_comparison(tables.content_topics(), tables.model_replies())

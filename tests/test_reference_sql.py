@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from assistlog.operators import agents, audit, classify, detail, errors, events, grounding, kpi, reports, security, usage
-from assistlog.plans import archive, raw, views
+from assistlog.operators import agents, audit, classify, detail, errors, events, grounding, kpi, label_audit, reports, security, service, usage
+from assistlog.plans import archive, history, raw, views
 from assistlog.sources import archive as archive_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import data_dir, duck
@@ -64,6 +64,10 @@ CASES = {
     "unclassified_questions": (raw.unclassified_questions, classify.UNCLASSIFIED_QUESTIONS_SQL),
     "classification_prompts": (raw.classification_prompts, classify.CLASSIFICATION_PROMPTS_SQL),
     "parse_model_replies": (raw.parse_model_replies, classify.PARSE_MODEL_REPLIES_SQL),
+    "label_coverage_daily": (raw.label_coverage_daily, label_audit.LABEL_COVERAGE_DAILY_SQL),
+    "label_model_comparison": (raw.label_model_comparison, label_audit.LABEL_MODEL_COMPARISON_SQL),
+    "agent_adoption": (history.agent_adoption, service.AGENT_ADOPTION_SQL),
+    "service_report": (history.service_report, service.SERVICE_REPORT_SQL),
     "topic_distribution": (views.topic_distribution, classify.TOPIC_DISTRIBUTION_SQL),
     "intent_distribution": (views.intent_distribution, classify.INTENT_DISTRIBUTION_SQL),
     "sentiment_daily": (views.sentiment_daily, classify.SENTIMENT_DAILY_SQL),
