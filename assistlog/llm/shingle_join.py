@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -70,26 +71,33 @@ def _first_shingles(words: int, percent: int, limit: int) -> Callable[[Batches],
     return run
 
 
+def _list_edges(lists: pa.Array) -> np.ndarray:
+    """Where each list begins among the values of all, the end included; null lists are empty."""
+    return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+
+
 def _prefixes(percent: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     """Chooses each document's number of matches and gives the shingles of its prefix that may match."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: dict[str, list] = {"id": [], "size": [], "matches": [], "shingle": []}
-            for row in batch.to_pylist():
-                shared = sorted((x["seen"], x["shingle"]) for x in row["shared"] or [])
-                order = shared + [(1, x) for x in row["rest"]]
-                lacking = _lacking(row["size"], percent)
-                unique = row["counted"] - len(shared)
+            ids, sizes, counted = (batch[name].to_numpy() for name in ("id", "size", "counted"))
+            (seen, shingle), shared_at = (x.to_numpy() for x in batch["shared"].flatten().flatten()), _list_edges(batch["shared"])
+            rest, rest_at = batch["rest"].flatten().to_numpy(), _list_edges(batch["rest"])
+            taken, needed, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), [np.zeros(0, np.int64)]
+            for row, size in enumerate(sizes):
+                shared, others = slice(*shared_at[row : row + 2]), rest[slice(*rest_at[row : row + 2])]
+                rarest = np.lexsort((shingle[shared], seen[shared]))
+                lacking, unique = _lacking(size, percent), counted[row] - len(rarest)
                 if unique > lacking:
                     continue
-                costs = np.cumsum([seen for seen, _ in order])
-                most = min(MOST_MATCHES, row["size"] - lacking, len(order) + unique - lacking)
-                at, matches = min((costs[lacking + m - unique - 1] * (1 + VERIFY_COST / m), m) for m in range(1, most + 1))
-                for _, shingle in order[: lacking + matches - unique]:
-                    for name, value in zip(out, (row["id"], row["size"], matches, shingle)):
-                        out[name].append(value)
-            yield pa.record_batch({k: pa.array(v, pa.int64()) for k, v in out.items()})
+                costs = np.cumsum(np.concatenate([seen[shared][rarest], np.ones(len(others), np.int64)]))
+                most = min(MOST_MATCHES, size - lacking, len(costs) + unique - lacking)
+                _, needed[row] = min((costs[lacking + m - unique - 1] * (1 + VERIFY_COST / m), m) for m in range(1, most + 1))
+                taken[row] = lacking + needed[row] - unique
+                found.append(np.concatenate([shingle[shared][rarest], others])[: taken[row]])
+            columns = {name: np.repeat(x, taken) for name, x in (("id", ids), ("size", sizes), ("matches", needed))}
+            yield pa.record_batch(columns | {"shingle": np.concatenate(found)})
 
     return run
 
