@@ -149,10 +149,30 @@ def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[dict
         at += used
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri if "://" in uri else uri.replace(":/", ":///", 1))
+
+
+def _seekable(uri: str) -> bool:
+    """True when tasks can open the file's store themselves; other stores are known to Spark alone."""
+    try:
+        return bool(_located(uri))
+    except (OSError, ValueError):
+        return False
+
+
+def _read_whole(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch["content"]:
+            data = content.as_buffer()
+            for found in records_in_range(pa.BufferReader(data), 0, data.size):
+                yield pa.RecordBatch.from_pylist([found], schema=READ_SCHEMA)
+
+
 def _read(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            store, path = fs.FileSystem.from_uri(row["path"] if "://" in row["path"] else row["path"].replace(":/", ":///", 1))
+            store, path = _located(row["path"])
             with store.open_input_file(path) as file:
                 for found in records_in_range(file, row["start"], row["end"]):
                     yield pa.RecordBatch.from_pylist([found], schema=READ_SCHEMA)
@@ -166,8 +186,14 @@ READ_SCHEMA = pa.schema(
 
 def read_archive(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """One row per record of the gzip-compressed WARC files in ``folder``.  ``payload_bytes`` is the length of the whole payload, also
-    for revisits, which hold none."""
-    files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
+    for revisits, which hold none.
+
+    Files are read in ranges of ``split_bytes``.  In a store that only Spark can open, each file is read whole by one task, and may have up to 2 GB."""
+    whole = spark.read.format("binaryFile").load(folder).where("length > 0")
+    files = whole.select("path", "length")
+    one = files.first()
+    if one is not None and not _seekable(one["path"]):
+        return whole.select("content").mapInArrow(_read_whole, RECORDS)
     starts = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
     ranges = starts.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
     return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(_read, RECORDS)

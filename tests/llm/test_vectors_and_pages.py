@@ -13,7 +13,7 @@ import corpus_pipeline
 from assistlog.llm import packing, toxicity
 from assistlog.llm.cap_filters import best_filters, code, code_size, link_vectors
 from assistlog.llm.toxicity import score_toxicity
-from assistlog.llm.web_archive import archived_pages
+from assistlog.llm.web_archive import archived_pages, read_archive, write_archive
 from assistlog.session import scratch_dir
 from tests.llm.rows import SCHEMA, documents, odd_texts, prose
 from tests.llm.test_text_operators import roots
@@ -94,6 +94,15 @@ def test_archived_pages_read_back(spark, split_bytes):
         assert (got[i].payload_bytes, got[i].payload_digest, got[i].record_type, got[i].refers_to) == want
 
 
+def test_archives_in_a_store_that_only_spark_can_open(spark):
+    folder = scratch_dir(spark, "test-store")
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i % 3) * 90) for i in range(50)], "page_id long, url string, html string")
+    write_archive(pages, f"{folder}/warc")
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.kept.link./in", folder)
+    here, there = (sorted(map(tuple, read_archive(spark, place).collect())) for place in (f"{folder}/warc", "viewfs://kept/in/warc"))
+    assert len(there) == 50 and there == here
+
+
 def labelled(n: int):
     """Texts of which each fourth holds made-up abuse."""
     rows = [(k, prose(k, 40) + (" you utter blockhead, you vile dunce " if k % 4 == 0 else " ") + prose(-k, 20)) for k in range(1, n)]
